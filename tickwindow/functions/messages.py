@@ -55,7 +55,8 @@ def message_struct(parsed: Column) -> Column:
 def parses_as_json(text: Column) -> Column:
     """True when the text is one complete JSON value of any kind, white space around allowed."""
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    values = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
 
 
 def number_value(text: Column) -> Column:
