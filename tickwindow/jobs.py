@@ -23,7 +23,7 @@ from tickwindow.plans import subscriptions as SUB
 from tickwindow.plans import sweep as SW
 from tickwindow.settings import MonitorSettings
 from tickwindow.sources import feed
-from tickwindow.streaming.sinks import TableStore
+from tickwindow.streaming.sinks import TableStore, print_lines
 from tickwindow.work import run_dir
 
 DEFAULT_CUTOFF = "2026-03-02 16:00:00"
@@ -123,7 +123,7 @@ def console_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = MON.tick_results(_ticks(spark, tables_dir))
     lines = results.select("window_start", "window_end", "key",
                            console_line(F.col("key"), F.col("value")).alias("line"))
-    lines.select("line").foreachPartition(lambda rows: [print(r[0]) for r in rows])
+    print_lines(results)
     return lines
 
 

@@ -29,13 +29,13 @@ def slot_seconds(size: int, slide: int) -> int:
     return gcd(size, slide)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Exact floor division of a long column by a positive constant."""
-    d = F.lit(int(divisor)).cast("bigint")
+def floor_div(value: Column, divisor) -> Column:
+    """Exact floor division of a long column by a positive constant or column."""
+    d = divisor.cast("bigint") if isinstance(divisor, Column) else F.lit(int(divisor)).cast("bigint")
     return ((value - F.pmod(value, d)) / d).cast("bigint")
 
 
-def ceil_div(value: Column, divisor: int) -> Column:
+def ceil_div(value: Column, divisor) -> Column:
     return -floor_div(-value, divisor)
 
 
@@ -61,6 +61,13 @@ def windows_of_slot(index: Column, slot: int, size: int, slide: int) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
+def windows_of_slot_by(index: Column, slot: Column, size: Column, slide: Column) -> Column:
+    """As ``windows_of_slot`` with slot, size and slide taken from columns."""
+    lo = ceil_div((index + 1) * slot - size, slide)
+    hi = floor_div(index * slot, slide)
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+
+
 def windows_of_time(ts: Column, size: int, slide: int) -> Column:
     """Array of window numbers ``k`` with ``k * slide <= ts < k * slide + size``."""
     t = micros(ts)

@@ -55,34 +55,32 @@ def signature_partials(inputs: DataFrame, slot: int) -> DataFrame:
         F.max(TR.price_value(F.col("P"))).alias("price_max"))
 
 
-def _setting_windows(base: DataFrame, messages: DataFrame, unit: int, s: Row) -> DataFrame:
+def _tagged_slots(base: DataFrame, unit: int, s: Row) -> DataFrame:
+    """The shared partials seen through one setting: its slot size, pair and flags."""
     size, slide = int(s["window_seconds"]), int(s["slide_seconds"])
     g = W.slot_seconds(size, slide)
-    coarse = W.floor_div(F.col("slot") * F.lit(unit), g).alias("slot")
     ok = F.col("is_trade") & TR.on_side(F.col("FSYM"), F.col("TSYM"), F.col("F"),
                                         s["base"], s["quote"], s["flag"], s["reversed_flag"])
-    trades = (base.where(ok).groupBy(coarse)
-              .agg(F.sum("n").alias("trades"), F.sum("volume_sum").alias("volume_sum"),
-                   F.greatest(F.lit(0.0), F.max("price_max")).alias("price_max")))
-    slots = messages.groupBy(coarse).agg(F.sum("messages").alias("messages"))
-    partials = slots.join(trades, "slot", "left").select(
-        "slot", "messages", F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
-        F.coalesce("volume_sum", F.lit(0)).cast("bigint").alias("volume_sum"),
-        F.coalesce("price_max", F.lit(0.0)).alias("price_max"))
-    acc = MX.rollup_windows(partials, g, size, slide)
-    if s["metric"] == "avg_volume":
-        value = long_text(MX.avg_value())
-    else:
-        value = double_text(MX.max_value())
-    return acc.select(F.lit(s["setting_id"]).cast("bigint").alias("setting_id"), "window_start", "window_end",
-                      F.lit(s["label"]).alias("key"), value.alias("value"))
+    return base.select(
+        F.lit(s["setting_id"]).cast("bigint").alias("setting_id"),
+        W.floor_div(F.col("slot") * F.lit(unit), g).alias("slot"),
+        F.lit(g).cast("bigint").alias("g"), F.lit(size).cast("bigint").alias("size"),
+        F.lit(slide).cast("bigint").alias("slide"),
+        F.lit(s["metric"]).alias("metric"), F.lit(s["label"]).alias("key"),
+        F.col("n").alias("messages"),
+        F.when(ok, F.col("n")).otherwise(F.lit(0)).alias("trades"),
+        F.when(ok, F.col("volume_sum")).otherwise(F.lit(0)).alias("volume_sum"),
+        F.when(ok, F.col("price_max")).alias("price_max"))
 
 
 def sweep_results(ticks: DataFrame, settings: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``setting_id, window_start, window_end, key, value`` for every runnable setting.
 
-    With ``work_dir`` the shared slot partials are written there once and every
-    setting reads them back; without it Spark recomputes them per setting.
+    The messages are reduced once to partials per slot and signature; with
+    ``work_dir`` these are written there and read back. Each setting then views
+    the partials through its own slot size and predicate (narrow projections
+    unioned together), and two aggregations serve all settings: per setting
+    and slot, then per setting and window.
     """
     rows = runnable_settings(settings)
     spark = ticks.sparkSession
@@ -93,8 +91,23 @@ def sweep_results(ticks: DataFrame, settings: DataFrame, work_dir: str | None =
     base = signature_partials(ticks, unit)
     if work_dir is not None:
         base = materialize(base, f"{work_dir}/signature_partials")
-    messages = base.groupBy("slot").agg(F.sum("n").alias("messages"))
-    return MX.union_all([_setting_windows(base, messages, unit, r) for r in rows])
+    tagged = MX.union_all([_tagged_slots(base, unit, r) for r in rows])
+    params = ["setting_id", "g", "size", "slide", "metric", "key"]
+    slots = tagged.groupBy(*params, "slot").agg(
+        F.sum("messages").alias("messages"), F.sum("trades").alias("trades"),
+        F.sum("volume_sum").alias("volume_sum"), F.greatest(F.lit(0.0), F.max("price_max")).alias("price_max"))
+    k = F.explode(W.windows_of_slot_by(F.col("slot"), F.col("g"), F.col("size"), F.col("slide"))).alias("k")
+    windows = (slots.select(*params, k, *MX.PARTIAL_COLUMNS)
+               .groupBy(*params, "k")
+               .agg(F.sum("messages").alias("messages"), F.sum("trades").alias("trades"),
+                    F.sum("volume_sum").alias("volume_sum"), F.max("price_max").alias("price_max"))
+               .where(F.col("messages") > 0))
+    start_us = F.col("k") * F.col("slide") * F.lit(W.MICROS)
+    value = F.when(F.col("metric") == "avg_volume", long_text(MX.avg_value())) \
+        .otherwise(double_text(MX.max_value()))
+    return windows.select("setting_id", F.timestamp_micros(start_us).alias("window_start"),
+                          F.timestamp_micros(start_us + F.col("size") * F.lit(W.MICROS)).alias("window_end"),
+                          "key", value.alias("value"))
 
 
 def newest_per_label(results: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ from tickwindow.operators.latest import latest_values, upsert
 def print_lines(results: DataFrame) -> None:
     """Print every result as ``(key,value)`` on the executors' standard output."""
     def emit(rows):
+        import sys
+
         for row in rows:
-            print(row[0], flush=False)
+            print(row[0])
+        sys.stdout.flush()
 
     results.select(console_line(F.col("key"), F.col("value").cast("string")).alias("line")) \
         .foreachPartition(emit)
