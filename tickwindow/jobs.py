@@ -31,7 +31,11 @@ MAIN_CONSUMER = "monitor-main"
 
 
 def _records(spark, tables_dir):
-    return feed.read_table(spark, tables_dir, "feed_records")
+    return feed.spread(feed.read_table(spark, tables_dir, "feed_records"))
+
+
+def _frames(spark, tables_dir):
+    return feed.spread(feed.read_table(spark, tables_dir, "captured_frames"))
 
 
 def _ticks(spark, tables_dir):
@@ -223,7 +227,7 @@ def max_price_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebalanced_max_price(spark: SparkSession, tables_dir: str, partitions: int = 0) -> DataFrame:
     """Max price after spreading the records round-robin over the cluster's cores."""
     n = partitions or spark.sparkContext.defaultParallelism
-    spread = _records(spark, tables_dir).repartition(n)
+    spread = feed.read_table(spark, tables_dir, "feed_records").repartition(n)
     return MX.max_price(MON.monitor_inputs(spread), dedup_keys=MON.RECORD_KEY)
 
 
@@ -297,11 +301,11 @@ def consumer_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Captured frames ----------------------------------------------------------
 
 def frame_parse_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FQ.frame_parse_split(feed.read_table(spark, tables_dir, "captured_frames"))
+    return FQ.frame_parse_split(_frames(spark, tables_dir))
 
 
 def end_to_end_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both metrics straight from the captured frames, as published on receipt."""
     work = run_dir(spark, "end_to_end")
-    results = MON.frame_results(feed.read_table(spark, tables_dir, "captured_frames"))
+    results = MON.frame_results(_frames(spark, tables_dir))
     return MON.publish_results(spark, results, work, TableStore(spark, f"{work}/store"))

@@ -35,6 +35,19 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FRAME_SCHEMA).parquet(path)
 
 
+def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rebalance records round-robin when they arrive in fewer partitions than there are cores.
+
+    Decoding is the CPU-heavy step. A large input already spans many splits and
+    is left alone (no shuffle); a small one, say a single file, would otherwise
+    decode in one task.
+    """
+    target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target)
+
+
 def topic_records(records: DataFrame, topic: str | None = None) -> DataFrame:
     """Records of one topic (all topics when ``topic`` is None)."""
     if topic is None:
