@@ -26,7 +26,7 @@ from tickwindow.sources import feed
 from tickwindow.streaming.sinks import TableStore, print_lines
 from tickwindow.work import run_dir
 
-DEFAULT_CUTOFF = "2026-03-02 16:00:00"
+DEFAULT_CUTOFF = "2026-03-02 16:00:00+00:00"
 MAIN_CONSUMER = "monitor-main"
 
 

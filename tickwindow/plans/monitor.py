@@ -88,7 +88,7 @@ def strict_results(spark: SparkSession, records: DataFrame, work_dir: str,
     decoded = feed.decode_records(feed.topic_records(records, settings.kafka_topic), settings)
     slim = feed.metric_inputs(decoded, settings, valid=F.col("status") == M.VALID,
                               extra=RECORD_KEY + ("status",))
-    distinct = slim.dropDuplicates(list(RECORD_KEY))
+    distinct = slim.distinct()
     slot = slot_seconds(settings.window_long, settings.slide)
     slot = slot_seconds(slot, settings.window_short)
     bad = ~F.col("is_message")

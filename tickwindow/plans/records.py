@@ -2,7 +2,10 @@
 
 Every view counts a record read twice once. Deduplication happens after the
 payload has been reduced to the few columns a view returns, so the shuffle
-carries slim rows instead of raw payloads.
+carries slim rows instead of raw payloads. A re-read record is an identical
+copy, and so is everything decoded from it; ``distinct`` over the record key
+and the view's columns therefore keeps each record once, and runs as a hash
+aggregation instead of the sort that ``dropDuplicates`` needs for text columns.
 """
 
 from __future__ import annotations
@@ -32,21 +35,21 @@ def source_rows(records: DataFrame, settings: MonitorSettings = MonitorSettings(
 
 def message_validity(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """``partition, offset, status`` for every distinct record."""
-    return (_decoded(records, settings).select(*KEY, "status").dropDuplicates(KEY)
+    return (_decoded(records, settings).select(*KEY, "status").distinct()
             .select("partition", "offset", "status"))
 
 
 def decode_messages(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """Typed message columns of every distinct record whose payload is one JSON object."""
     decoded = _decoded(records, settings).where(F.col("status") != M.MALFORMED)
-    return (decoded.select(*KEY, *MESSAGE_FIELDS, "arrival_ts").dropDuplicates(KEY)
+    return (decoded.select(*KEY, *MESSAGE_FIELDS, "arrival_ts").distinct()
             .select("partition", "offset", *MESSAGE_FIELDS, "arrival_ts"))
 
 
 def valid_messages(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """Decoded valid messages, each distinct record once, with the record key."""
     decoded = _decoded(records, settings).where(F.col("status") == M.VALID)
-    return decoded.select(*KEY, *MESSAGE_FIELDS, "arrival_ts").dropDuplicates(KEY)
+    return decoded.select(*KEY, *MESSAGE_FIELDS, "arrival_ts").distinct()
 
 
 def coerce_fields(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
@@ -55,13 +58,13 @@ def coerce_fields(records: DataFrame, settings: MonitorSettings = MonitorSetting
     return (decoded.select(*KEY, F.col("TYPE").alias("type_text"), F.col("F").alias("flag_text"),
                            TR.price_value(F.col("P")).alias("price"),
                            TR.volume_value(F.col("TOTAL")).alias("volume"))
-            .dropDuplicates(KEY).drop("topic"))
+            .distinct().drop("topic"))
 
 
 def trade_messages(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """Valid messages whose type reads as the text ``0``: exchange, pair and flag."""
     decoded = _decoded(records, settings).where((F.col("status") == M.VALID) & TR.is_trade(F.col("TYPE")))
-    return (decoded.select(*KEY, "M", "FSYM", "TSYM", "F").dropDuplicates(KEY).drop("topic"))
+    return (decoded.select(*KEY, "M", "FSYM", "TSYM", "F").distinct().drop("topic"))
 
 
 def qualifying_trades(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
@@ -73,7 +76,7 @@ def qualifying_trades(records: DataFrame, settings: MonitorSettings = MonitorSet
     return (decoded.where(ok)
             .select(*KEY, "arrival_ts", TR.price_value(F.col("P")).alias("price"),
                     TR.volume_value(F.col("TOTAL")).alias("volume"))
-            .dropDuplicates(KEY).drop("topic"))
+            .distinct().drop("topic"))
 
 
 def split_records(records: DataFrame, settings: MonitorSettings = MonitorSettings()
@@ -86,17 +89,17 @@ def split_records(records: DataFrame, settings: MonitorSettings = MonitorSetting
     scoped = feed.topic_records(records, settings.kafka_topic)
     decoded = feed.decode_records(scoped, settings, keep=("topic", "partition", "offset", "timestamp", "value"))
     bad = (decoded.where(F.col("status") != M.VALID)
-           .select(*KEY, "status", "timestamp", "value").dropDuplicates(KEY)
+           .select(*KEY, "status", "timestamp", "value").distinct()
            .select("partition", "offset", "status", "timestamp", "value"))
     good = (decoded.where(F.col("status") == M.VALID)
-            .select(*KEY, *MESSAGE_FIELDS, "arrival_ts").dropDuplicates(KEY))
+            .select(*KEY, *MESSAGE_FIELDS, "arrival_ts").distinct())
     return good, bad
 
 
 def window_assignment(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """Every (valid message, window kind, window) with the message inside the window."""
     valid = (_decoded(records, settings).where(F.col("status") == M.VALID)
-             .select(*KEY, "arrival_ts").dropDuplicates(KEY))
+             .select(*KEY, "arrival_ts").distinct())
     kinds = []
     for size in (settings.window_long, settings.window_short):
         k = F.explode(W.windows_of_time(F.col("arrival_ts"), size, settings.slide)).alias("k")
@@ -140,11 +143,11 @@ def repeated_trade_payloads(records: DataFrame, settings: MonitorSettings = Moni
         return decoded.where((F.col("status") == M.VALID) & TR.is_trade(F.col("TYPE")))
 
     slim = trades(scoped, ("topic", "partition", "offset", "timestamp", "_h", "_n")) \
-        .select(*KEY, "_h", "_n").dropDuplicates(KEY)
+        .select(*KEY, "_h", "_n").distinct()
     repeated = slim.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("_h", "_n")
     candidates = scoped.join(repeated, ["_h", "_n"], "left_semi")
     copies = (trades(candidates, ("topic", "partition", "offset", "timestamp", "value"))
-              .select(*KEY, "timestamp", "value").dropDuplicates(KEY))
+              .select(*KEY, "timestamp", "value").distinct())
     return (copies.groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_ts"),
                  F.max("timestamp").alias("last_ts"))

@@ -57,7 +57,7 @@ def topic_records(records: DataFrame, topic: str | None = None) -> DataFrame:
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once; a re-read record is an identical copy."""
-    return records.dropDuplicates(list(RECORD_KEY))
+    return records.distinct()
 
 
 def frames_as_records(frames: DataFrame, topic: str = "crypto-trade") -> DataFrame:
