@@ -10,6 +10,7 @@ from the same batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ class TableStore:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except Exception:  # no version written yet
+        except AnalysisException:  # no version written yet
             return None
 
     def current_version(self) -> int:
