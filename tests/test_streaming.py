@@ -22,7 +22,7 @@ def _tick(spark, folder, ts):
 def _query(spark, data, ticks):
     stream = kafka.record_stream(spark, data, max_files_per_trigger=1)
     tick_stream = spark.readStream.schema("arrival_ts timestamp").parquet(ticks)
-    return SM.monitor_stream(SM.record_inputs(stream, ticks=tick_stream, watermark_delay="0 seconds"))
+    return SM.monitor_stream(SM.record_inputs(stream, ticks=tick_stream), dedup_keys=SM.KEY_COLUMNS)
 
 
 @pytest.mark.parametrize("restart", [False, True])

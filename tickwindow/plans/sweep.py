@@ -115,19 +115,31 @@ def newest_per_label(results: DataFrame) -> DataFrame:
     return results.groupBy("key").agg(F.max_by("value", F.struct("window_end", "setting_id")).alias("value"))
 
 
-def sweep_stream(inputs: DataFrame, settings: DataFrame) -> DataFrame:
-    """Every runnable setting over one stream of slim inputs, each window emitted when it closes.
+def sweep_stream(inputs: DataFrame, settings: DataFrame, lateness_seconds: int = 0) -> DataFrame:
+    """Every runnable setting from one read of a stream, each window emitted when it closes.
 
-    ``inputs`` carries ``TYPE, FSYM, TSYM, F`` so each setting applies its own pair and flags.
+    ``inputs`` carries ``TYPE, FSYM, TSYM, F`` so each setting applies its own
+    pair and flags; all settings share one stateful aggregation.
     """
-    from tickwindow.streaming.monitor import window_stream
+    from tickwindow.streaming.monitor import kinds_stream
 
-    branches = []
-    for s in runnable_settings(settings):
+    rows = runnable_settings(settings)
+    kinds = []
+    for s in rows:
         ok = TR.is_trade(F.col("TYPE")) & TR.on_side(F.col("FSYM"), F.col("TSYM"), F.col("F"),
                                                      s["base"], s["quote"], s["flag"], s["reversed_flag"])
-        acc = window_stream(inputs, int(s["window_seconds"]), int(s["slide_seconds"]), qualifies=ok)
-        value = long_text(MX.avg_value()) if s["metric"] == "avg_volume" else double_text(MX.max_value())
-        branches.append(acc.select(F.lit(s["setting_id"]).cast("bigint").alias("setting_id"), "window_start",
-                                   "window_end", F.lit(s["label"]).alias("key"), value.alias("value")))
-    return MX.union_all(branches)
+        kinds.append((int(s["window_seconds"]), int(s["slide_seconds"]), ok))
+    acc = kinds_stream(inputs, kinds, lateness_seconds)
+
+    def by_kind(values):
+        out = F.lit(values[-1])
+        for i in range(len(values) - 2, -1, -1):
+            out = F.when(F.col("kind") == i, F.lit(values[i])).otherwise(out)
+        return out
+
+    setting_id = by_kind([int(s["setting_id"]) for s in rows]).cast("bigint")
+    key = by_kind([s["label"] for s in rows])
+    is_avg = by_kind([s["metric"] == "avg_volume" for s in rows])
+    value = F.when(is_avg, long_text(MX.avg_value())).otherwise(double_text(MX.max_value()))
+    return acc.select(setting_id.alias("setting_id"), "window_start", "window_end", key.alias("key"),
+                      value.alias("value"))
