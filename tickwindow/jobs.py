@@ -179,7 +179,7 @@ def bad_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records with their reason, written to a quarantine table and returned from it."""
     work = run_dir(spark, "quarantine")
     good, bad = R.split_records(_records(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 
 

@@ -35,8 +35,9 @@ class TableStore:
     """Key/value store kept as a Parquet table of versions under ``path``.
 
     Every write adds one version holding the whole content; readers take the
-    highest version. Writing the same version again (a replayed batch)
-    overwrites it, so replays are harmless.
+    highest version. The store owns its folder: writing the same version again
+    (a replayed batch) replaces only that version's own folder, so replays are
+    harmless and nothing else is touched.
     """
 
     def __init__(self, spark: SparkSession, path: str):

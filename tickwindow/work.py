@@ -30,6 +30,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path`` and read it back, cutting its lineage.
+
+    An existing ``path`` is an error: nothing already there is replaced.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
