@@ -76,3 +76,22 @@ def test_publish_stream_keeps_payload_bytes(spark, scratch):
                  for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(1, b"", None, "crypto-trade"), (2, b"{'x'", None, "crypto-trade"),
                    (3, b'{"TYPE":"999"}', None, "crypto-trade"), (4, b'{"TYPE":"999"}', None, "crypto-trade")]
+
+
+def test_entry_point_runs_once_over_a_record_folder(spark, scratch):
+    from tickwindow.__main__ import start_monitor
+    from tickwindow.settings import MonitorSettings
+
+    rows = record_rows(TWELVE)
+    _write(spark, rows, f"{scratch}/records")
+    store = TableStore(spark, f"{scratch}/store")
+    query = start_monitor(spark, ["--records", f"{scratch}/records", "--once", "--lateness", "0",
+                                  "--checkpoint", f"{scratch}/cp", "--results", f"{scratch}/out"], store=store)
+    query.awaitTermination()
+    emitted = set(map(tuple, SM.read_results(spark, f"{scratch}/out").collect()))
+    batch = set(map(tuple, MON.monitor_results(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()))
+    assert emitted and emitted <= batch
+    # without ticks the last windows stay open, so only windows ended before the last record are out
+    last = max(r[5] for r in rows)
+    assert all(r[1].timestamp() <= last.timestamp() for r in emitted)
+    assert MonitorSettings.from_args([]).slide == 5

@@ -6,8 +6,11 @@ Wall-clock ticks close the windows of an idle feed. The query checkpoints
 under ``spark.checkpoint.dir`` and resumes from there after a restart.
 
 Extra arguments beyond the monitor's own: ``--checkpoint`` (folder of the
-query checkpoint), ``--results`` (folder of the result table) and
-``--lateness`` (seconds a window waits for late records, default one slide).
+query checkpoint), ``--results`` (folder of the result table), ``--lateness``
+(seconds a window waits for late records, default one slide), ``--records``
+(read topic records from a folder of Parquet files instead of Kafka) and
+``--once`` (process what is available and stop, without wall-clock ticks, as
+for a replay).
 """
 
 from __future__ import annotations
@@ -24,26 +27,35 @@ from tickwindow.streaming.sinks import RedisStore
 from tickwindow.work import shared_dir
 
 
-def main(argv: list[str] | None = None) -> None:
-    argv = list(sys.argv[1:] if argv is None else argv)
+def start_monitor(spark: SparkSession, argv: list[str], store=None):
+    """Build and start the monitor query from named arguments; returns the running query."""
     extra = argparse.ArgumentParser(add_help=False)
     extra.add_argument("--checkpoint")
     extra.add_argument("--results")
     extra.add_argument("--lateness", type=int)
+    extra.add_argument("--records")
+    extra.add_argument("--once", action="store_true")
     own, rest = extra.parse_known_args(argv)
     settings = MonitorSettings.from_args(rest)
-    spark = SparkSession.builder.appName("trade-monitor").getOrCreate()
-    base = shared_dir(spark)
-    checkpoint = own.checkpoint or f"{base}/tickwindow/monitor/checkpoint"
-    results = own.results or f"{base}/tickwindow/monitor/results"
+    base = f"{shared_dir(spark)}/tickwindow/monitor"
+    checkpoint = own.checkpoint or f"{base}/checkpoint"
+    results = own.results or f"{base}/results"
     lateness = settings.slide if own.lateness is None else own.lateness
-    records = kafka.kafka_stream(spark, settings)
-    inputs = SM.record_inputs(records, settings, ticks=kafka.clock_ticks(spark, settings.slide))
+    if own.records:
+        records = kafka.record_stream(spark, own.records)
+    else:
+        records = kafka.kafka_stream(spark, settings)
+    ticks = None if own.once else kafka.clock_ticks(spark, settings.slide)
+    inputs = SM.record_inputs(records, settings, ticks=ticks)
     metrics = SM.monitor_stream(inputs, settings, lateness_seconds=lateness, dedup_keys=SM.KEY_COLUMNS)
-    sink = SM.ResultSink(results, RedisStore(settings.redis_host, settings.redis_port))
-    query = SM.start(metrics, sink, checkpoint, trigger={"processingTime": f"{settings.slide} seconds"},
-                     name="trade-monitor")
-    query.awaitTermination()
+    store = store if store is not None else RedisStore(settings.redis_host, settings.redis_port)
+    trigger = {"availableNow": True} if own.once else {"processingTime": f"{settings.slide} seconds"}
+    return SM.start(metrics, SM.ResultSink(results, store), checkpoint, trigger=trigger, name="trade-monitor")
+
+
+def main(argv: list[str] | None = None) -> None:
+    spark = SparkSession.builder.appName("trade-monitor").getOrCreate()
+    start_monitor(spark, list(sys.argv[1:] if argv is None else argv)).awaitTermination()
 
 
 if __name__ == "__main__":
