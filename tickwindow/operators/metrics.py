@@ -12,8 +12,8 @@ Two plans give the same rows:
   windows. The per-row work does not grow with the number of windows a row
   falls into, and the merge only touches one row per non-empty slot.
 * ``direct``: Spark's ``window()``, which copies every row into each of its
-  ``size / slide`` windows before aggregating. Kept for streams, where Spark's
-  state store handles it, and as a cross-check.
+  ``size / slide`` windows before aggregating. Kept as a cross-check and a
+  timing baseline.
 
 Topic records can be read twice; with ``dedup_keys`` each record counts once.
 Only the count and the sum need exact deduplication (existence and maximum are

@@ -121,7 +121,11 @@ def metric_inputs(messages: DataFrame, settings: MonitorSettings = MonitorSettin
 
 def record_metric_inputs(records: DataFrame, settings: MonitorSettings = MonitorSettings(),
                          extra: tuple[str, ...] = ()) -> DataFrame:
-    """Metric inputs of topic records: valid messages only, record key kept for deduplication."""
+    """Metric inputs of topic records, record key kept for deduplication.
+
+    Every record keeps a row so that no filter sits between the parse and the
+    aggregation; invalid records have ``is_message`` false and open no window.
+    """
     decoded = decode_records(topic_records(records, settings.kafka_topic), settings)
     return metric_inputs(decoded, settings, valid=F.col("status") == M.VALID,
                          extra=("topic", "partition", "offset") + extra)
