@@ -16,7 +16,9 @@ from tickwindow.work import materialize, run_dir
 WINDOW = 5
 #: Fewest words of a window that are no placeholders; windows of placeholders alone say nothing.
 MIN_LITERALS = 3
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+#: Placeholders: private characters, which no word of a text can hold.
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
+GAP = r"[^\p{L}\p{M}\p{N}\ue000-\ue002]+"
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hrs ms v w kw mb gb tb hz mph kmh percent "
          "meter meters metre metres kilometer kilometers kilometre kilometres mile miles foot feet inch inches yard yards "
          "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres gallon gallons "
@@ -24,24 +26,21 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hrs ms v w
          "dollar dollars euro euros cent cents degree degrees").split()
 
 
-def words_of(text: Column) -> Column:
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+#: A capitalised word after another word is a name; at the start of a sentence or line, or all in capitals, it is not.
+NAMES = r"\p{Lu}(?=\p{Ll})(?<=[\p{L}\p{N},;] \p{Lu})[\p{L}\p{M}\p{N}]*"
+NUMBERS = r"\p{N}(?<![\p{L}\p{M}\p{N}]\p{N})[\p{L}\p{M}\p{N}]*"
+MEASURES = rf"({NUMBER}[^\p{{L}}\p{{N}}]{{0,3}})(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}\p{{N}}])"
+
 
+def words_of(text: Column) -> Column:
+    """The words of a text: runs of letters and digits."""
+    return F.array_remove(F.split(text, GAP), "")
 
-def template(words: Column) -> Column:
-    """The template word for each word: lower-cased without outer punctuation, or a placeholder.
 
-    A capitalised word is a name unless it starts a sentence or the text.
-    """
-    def reduced(word: Column, at: Column) -> Column:
-        bare = F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-        before = F.get(words, at - 1)
-        first = F.substring(word, 1, 1)
-        return (F.when(bare.rlike(r"^\p{N}"), F.lit(NUMBER))
-                .when(bare.isin(UNITS) & before.rlike(r"^[^\p{L}]*\p{N}"), F.lit(UNIT))
-                .when((first != F.lower(first)) & before.isNotNull() & ~F.substring(before, -1, 1).isin(list(".!?:")), F.lit(NAME))
-                .otherwise(bare))
-    return F.transform(words, reduced)
+def template_of(text: Column) -> Column:
+    """As many words as ``words_of``, in lower case, with names, numbers and the units after them as placeholders."""
+    named = F.regexp_replace(F.regexp_replace(text, NAMES, NAME), NUMBERS, NUMBER)
+    return words_of(F.regexp_replace(F.lower(named), MEASURES, f"$1{UNIT}"))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
@@ -93,13 +92,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
     nothing; neither do null and empty texts, nor rows with null ids. Repeated documents give one row.
     """
     folder = run_dir(docs.sparkSession, "decontaminate")
-    items = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words"))
-    items = items.select("item_id", "words", template(F.col("words")).alias("reduced"))
+    items = benchmark.where("item_id is not null").select(
+        "item_id", words_of(F.col("text")).alias("words"), template_of(F.col("text")).alias("reduced"))
     wanted = materialize(benchmark_windows(items), f"{folder}/benchmark")
     slots = items.select("item_id", slots_of(F.col("words"), F.col("reduced")).alias("slots")).dropDuplicates(["item_id"])
 
-    texts = docs.where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
-    found = windows(texts.select("doc_id", template(F.col("words")).alias("reduced")), "doc_id").select("doc_id", "at", "window")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    found = windows(texts.select("doc_id", template_of(F.col("text")).alias("reduced")), "doc_id").select("doc_id", "at", "window")
     aligned = materialize(
         found.join(wanted, "window").groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("covered")), f"{folder}/aligned")
@@ -111,7 +110,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
     inside = F.filter("slots", lambda s: F.exists("covered", lambda at: (s["at"] >= at) & (s["at"] < at + WINDOW)))
     pairs = F.transform(inside, lambda s: F.struct(
         s["value"].alias("item"), F.lower(F.get("words", (s["at"] + F.col("shift")).cast("int"))).alias("doc")))
-    compared = (texts.join(likely, "doc_id").withColumn("pairs", pairs)
+    compared = (texts.join(likely, "doc_id").withColumn("words", words_of(F.col("text"))).withColumn("pairs", pairs)
                 .where(F.size(F.array_distinct("pairs")) == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
                 .withColumn("changed", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))))
     return (compared.groupBy("doc_id", "item_id", "n_windows")

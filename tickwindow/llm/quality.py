@@ -20,7 +20,7 @@ from tickwindow.llm.words import BASE, EXACT, hash_spans, mix, text_bytes, word_
 WEIGHT_BITS = 20
 SCALE = 10.0
 #: Most labelled texts the model is fitted on; they are chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 8_000
 EPOCHS = 3
 
 LETTER_CLASS = np.arange(256, dtype=np.uint8)
@@ -62,10 +62,17 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(indexes, axis=1).astype(np.int32), firsts
 
 
-def fit(examples: list[tuple[np.ndarray, int]], rate: float = 0.5, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
+def sparse_counts(indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct weight indexes of one text with their scaled shares of its words."""
+    at, counts = np.unique(indexes.reshape(-1), return_counts=True)
+    return at, (SCALE * counts / max(1, len(indexes))).astype(np.float32)
+
+
+def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], rate: float = 0.5, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
     """Weights after ``EPOCHS`` passes of follow-the-regularised-leader updates; the last one is the constant.
 
-    Each coordinate has its own learning rate; weights whose evidence stays below ``l1`` are exactly 0.
+    An example has indexes, values and a label. Each coordinate has its own learning rate; weights whose
+    evidence stays below ``l1`` are exactly 0.
     """
     size = (1 << WEIGHT_BITS) + 1
     pull, squares = np.zeros(size), np.zeros(size)
@@ -74,12 +81,9 @@ def fit(examples: list[tuple[np.ndarray, int]], rate: float = 0.5, l1: float = 0
         z = pull[at]
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(squares[at])) / rate + l2))
 
-    prepared = []
-    for indexes, label in examples:
-        at, counts = np.unique(indexes.reshape(-1), return_counts=True)
-        prepared.append((np.append(at, size - 1), np.append(SCALE * counts / max(1, len(indexes)), 1.0), label))
     for _ in range(EPOCHS):
-        for at, values, label in prepared:
+        for at, values, label in examples:
+            at, values = np.append(at, size - 1), np.append(values, 1.0)
             now = weights(at)
             gradient = (1 / (1 + np.exp(-np.clip(now @ values, -30, 30))) - label) * values
             step = (np.sqrt(squares[at] + gradient**2) - np.sqrt(squares[at])) / rate
@@ -99,21 +103,24 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             indexes, firsts = features(batch.column(2))
-            rows = pa.ListArray.from_arrays(pa.array(firsts * 5, pa.int32()), pa.array(indexes.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), rows], ["doc_id", "label", "indexes"])
+            rows = [sparse_counts(indexes[i:j]) for i, j in zip(firsts[:-1], firsts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([at for at, _ in rows], pa.list_(pa.int32())),
+                                              pa.array([values for _, values in rows], pa.list_(pa.float32()))],
+                                             ["doc_id", "label", "at", "values"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for batch in batches:
-            for doc_id, label, indexes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                examples.append((doc_id * BASE % (1 << 64), np.asarray(indexes.values).reshape(-1, 5), label))
-        examples.sort(key=lambda example: (example[0], len(example[1]), example[2]))  # scrambled ids: the same order each time
-        weights = fit([example[1:] for example in examples])
+            for doc_id, label, at, values in zip(*(batch.column(i) for i in range(4))):
+                order = doc_id.as_py() * BASE % (1 << 64), len(at), label.as_py()  # scrambled ids: the same order each time
+                examples.append((order, at.values.to_numpy().copy(), values.values.to_numpy().copy()))
+        examples.sort(key=lambda example: example[0])
+        weights = fit([(at, values, order[2]) for order, at, values in examples])
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["at", "weight"])
 
-    hashed = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text").mapInArrow(
-        extract, "doc_id long, label int, indexes array<int>")
+    hashed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", "label", "text").mapInArrow(extract, "doc_id long, label int, at array<int>, values array<float>"))
     found = hashed.repartition(1).mapInArrow(learn, "at long, weight float").toPandas()
     weights = np.zeros((1 << WEIGHT_BITS) + 1, np.float32)
     weights[found["at"]] = found["weight"]
