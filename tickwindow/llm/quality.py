@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwindow.llm.words import BASE, EXACT, hash_spans, mix, text_bytes, word_spans
+from tickwindow.llm.words import BASE, EXACT, hash_spans, mix, small_parts, text_bytes, word_spans
 
 WEIGHT_BITS = 20
 SCALE = 10.0
@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training_rows))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in small_parts(batch, 2)):
             indexes, firsts = features(batch.column(2))
             rows = [sparse_counts(indexes[i:j]) for i, j in zip(firsts[:-1], firsts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([at for at, _ in rows], pa.list_(pa.int32())),
@@ -136,7 +136,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
-        for batch in batches:
+        for batch in (part for batch in batches for part in small_parts(batch, 1)):
             indexes, firsts = features(batch.column(1))
             sums = np.concatenate([[0.0], np.cumsum(weights[indexes].sum(axis=1, dtype=np.float64))])[firsts]
             value = SCALE * np.diff(sums) / np.maximum(1, np.diff(firsts)) + weights[-1]

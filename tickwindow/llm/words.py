@@ -7,12 +7,15 @@ byte than many short ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 19
+PART_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -35,6 +38,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of at most ``PART_BYTES`` of text; a longer text is a part of its own."""
+    ends = np.concatenate([[0], pc.cumulative_sum(pc.fill_null(pc.binary_length(batch.column(column)), 0).cast(pa.int64())).to_numpy()])
+    at = 0
+    while at < len(batch):
+        until = max(at + 1, int(np.searchsorted(ends, ends[at] + PART_BYTES, "right")) - 1)
+        yield batch.slice(at, until - at)
+        at = until
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
