@@ -35,10 +35,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     Repeated rows and repeated ids are each handled by their own text. An empty table gives an empty result.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
-    rows = docs.withColumn("_lines", F.split("text", "\n"))
     key = F.xxhash64("text")  # equal texts lose equal lines, so they share one row of positions
     lines = materialize(
-        rows.select(key.alias("text_key"), F.col("source").alias("site"), F.posexplode("_lines").alias("at", "raw"))
+        docs.select(key.alias("text_key"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
         .select("text_key", "site", "at", F.regexp_replace("raw", r"^\s+|\s+$", "").alias("raw")).where("raw != ''")
         .select("text_key", "site", "at", F.xxhash64("raw").alias("line")), f"{folder}/lines")
     boilerplate = spread_lines(lines.select("line", "site"), min_sites, folder)
@@ -46,7 +45,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
                           .agg(F.collect_set("at").alias("_gone")), f"{folder}/removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    joined = rows.withColumn("_key", key).join(removed, F.col("_key") == F.col("text_key"), "left")
+    # One row per changed text: this side grows with the documents, so it is never broadcast.
+    joined = (docs.withColumn("_key", key).join(removed.hint("merge"), F.col("_key") == F.col("text_key"), "left")
+              .withColumn("_lines", F.split("text", "\n")))
     return joined.select(
         *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`")
           for c in docs.columns],

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,12 +65,7 @@ def corpus_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         index, records = token_records.token_records(table(spark, tables_dir, "documents"), file.read(), END_ID)
-
-    @F.pandas_udf("long")
-    def crc(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32).astype("int64")
-
-    read = records.select("file", "offset", "doc_id", "n_tokens", crc("ids").alias("ids_crc32"))
+    read = records.select("file", "offset", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return token_records.with_starts(read, index).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -28,7 +28,7 @@ from tickwindow.work import materialize, run_dir
 
 FRAME = 16  # bytes of a record besides its data
 READ_BYTES = 8 << 20
-CACHED_PIECES = 700_000
+CACHED_PIECES = 400_000
 INDEX = "file string, offset long, doc_id long, n_tokens long, id_bytes int"
 
 
