@@ -1,16 +1,9 @@
 import os
 import tempfile
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import SparkSession
 
-EPOCH = 1604182040  # fixture times are seconds after this instant
-
-
-def utc(seconds: float) -> datetime:
-    return datetime.fromtimestamp(EPOCH + seconds, tz=timezone.utc)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import utc
+from feed_times import utc
 from fixtures import records_df, record_rows
 from tickwindow.operators import feed_quality as FQ
 from tickwindow.plans import monitor as MON

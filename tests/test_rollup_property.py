@@ -5,7 +5,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import EPOCH, utc
+from feed_times import EPOCH, utc
 from tickwindow.operators import metrics as MX
 from tickwindow.schema import TICK_SCHEMA
 

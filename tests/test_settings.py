@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import EPOCH
+from feed_times import EPOCH
 from fixtures import TWELVE, records_df, ticks_df
 from test_metrics import typed_twelve
 from tickwindow.operators import metrics as MX
