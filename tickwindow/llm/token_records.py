@@ -28,7 +28,7 @@ from tickwindow.work import materialize, run_dir
 
 FRAME = 16  # bytes of a record besides its data
 READ_BYTES = 8 << 20
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 INDEX = "file string, offset long, doc_id long, n_tokens long, id_bytes int"
 
 
@@ -46,11 +46,24 @@ class PieceIds(dict):
     def __init__(self, tokenizer: Tokenizer, lead: str, code: str):
         super().__init__()
         self.split, self.encode, self.lead, self.code = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize, lead, code
+        self.marks: dict[str, bytes] = {}
+
+    def found(self, text: str) -> bytes:
+        return array(self.code, [token.id for part, _ in self.split(text) for token in self.encode(part)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise NotAPiece
-        ids = array(self.code, [token.id for part, _ in self.split(self.lead + piece) for token in self.encode(part)]).tobytes()
+        word = piece.rstrip(".,")
+        if word.isascii() and word.isalpha():  # one token group, and the marks after it are another
+            ids = array(self.code, [token.id for token in self.encode("Ġ" + word if self.lead else word)]).tobytes()
+            if word != piece:
+                mark = piece[len(word):]
+                if mark not in self.marks and len(mark) < 4:
+                    self.marks[mark] = self.found(mark)
+                ids += self.marks[mark] if mark in self.marks else self.found(mark)
+        else:
+            ids = self.found(self.lead + piece)
         if len(self) >= CACHED_PIECES:
             self.clear()
         self[piece] = ids
