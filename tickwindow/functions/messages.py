@@ -35,6 +35,9 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def parse_payload(text: Column) -> Column:
     """Array of message structs read from ``[text]``; null when the text is not JSON."""
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
@@ -60,9 +63,8 @@ def parses_as_json(text: Column) -> Column:
 
 
 def number_value(text: Column) -> Column:
-    """A JSON number or numeric string as a double; other text, and NaN, give null."""
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """A JSON number, also one sent as a string, as a double; other text, such as NaN or 1d, gives null."""
+    return F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
 
 
 def has_field(text: Column, name: str) -> Column:
