@@ -113,3 +113,14 @@ def test_decode_keeps_parse_out_of_filters(spark):
     plan = feed.decode_records(records).where(F.col("status") == M.VALID)._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_text_after_a_stray_bracket_is_no_object(spark):
+    # made-up payloads
+    texts = {'{"TYPE":"999"}': True, ' {"TYPE":"999"} ': True, '{"TYPE":"999"}] junk': False, '{"TYPE":"999"}]': False,
+             '{"TYPE":"1"},{"TYPE":"2"}] junk': False, '{"TYPE":"1"},{"TYPE":"2"}': False, "[]": False, "": False, "5": False}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select("text", M.is_json_object(M.parse_payload(F.col("text"))).alias("object"),
+                     M.parses_as_json(F.col("text")).alias("json")).collect()
+    assert {r["text"]: r["object"] for r in rows} == texts
+    assert {r["text"] for r in rows if r["json"]} == {t for t, ok in texts.items() if ok} | {"[]", "5"}

@@ -64,6 +64,20 @@ def test_validity_stream_and_quarantine(spark, scratch):
         [(101, "malformed", b"not json"), (102, "missing_field", b"{}")]
 
 
+def test_records_arrive_once_however_late(spark, scratch):
+    """Twelve files, the later ones up to two hours behind, and a record read again at the very end."""
+    # made-up payloads, every fourth one not JSON
+    rows = record_rows([(7200 - 600 * i, "no json" if i % 4 == 3 else '{"TYPE":"999"}') for i in range(11)])
+    for row in rows + [rows[0]]:
+        _write(spark, [row], f"{scratch}/data")
+    records = kafka.record_stream(spark, f"{scratch}/data", max_files_per_trigger=1)
+    SM.start_archive(records, f"{scratch}/archive", f"{scratch}/quarantine", f"{scratch}/cp").awaitTermination()
+    archived = sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/archive").collect())
+    invalid = sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert archived == [100 + i for i in range(11) if i % 4 != 3]
+    assert invalid == [103, 107]
+
+
 def test_publish_stream_keeps_payload_bytes(spark, scratch):
     # made-up frames, including an empty and a malformed one
     frames = spark.createDataFrame([(1, None, ""), (2, None, "{'x'"), (3, None, '{"TYPE":"999"}'),

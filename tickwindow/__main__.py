@@ -8,7 +8,9 @@ under ``spark.checkpoint.dir`` and resumes from there after a restart.
 Extra arguments beyond the monitor's own: ``--checkpoint`` (folder of the
 query checkpoint), ``--results`` (folder of the result table), ``--lateness``
 (seconds a window waits for late records, default one slide), ``--records``
-(read topic records from a folder of Parquet files instead of Kafka) and
+(read topic records from a folder of Parquet files instead of Kafka),
+``--processing_time`` (windows by the clock at which records are processed, not
+by their own timestamps, so that none is late) and
 ``--once`` (process what is available and stop, without wall-clock ticks, as
 for a replay).
 """
@@ -19,6 +21,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tickwindow.settings import MonitorSettings
 from tickwindow.sources import kafka
@@ -34,6 +37,7 @@ def start_monitor(spark: SparkSession, argv: list[str], store=None):
     extra.add_argument("--results")
     extra.add_argument("--lateness", type=int)
     extra.add_argument("--records")
+    extra.add_argument("--processing_time", action="store_true")
     extra.add_argument("--once", action="store_true")
     own, rest = extra.parse_known_args(argv)
     settings = MonitorSettings.from_args(rest)
@@ -45,6 +49,8 @@ def start_monitor(spark: SparkSession, argv: list[str], store=None):
         records = kafka.record_stream(spark, own.records)
     else:
         records = kafka.kafka_stream(spark, settings)
+    if own.processing_time:
+        records = records.withColumn("timestamp", F.current_timestamp())
     ticks = None if own.once else kafka.clock_ticks(spark, settings.slide)
     inputs = SM.record_inputs(records, settings, ticks=ticks)
     metrics = SM.monitor_stream(inputs, settings, lateness_seconds=lateness, dedup_keys=SM.KEY_COLUMNS)

@@ -2,10 +2,10 @@
 
 All of them are built-in Spark expressions, so decoding runs inside the JVM
 and is planned together with the rest of a query. Each payload is parsed once:
-the text is wrapped as ``[payload]`` and read as an array of message structs.
-A payload is one JSON object exactly when that array has one non-null
-element; trailing text, a second value, a bare scalar, an array or an empty
-payload all fail this test. Integer fields that are not JSON integers come back
+the text is wrapped as ``[payload, end mark]`` and read as an array of message
+structs. A payload is one JSON object exactly when that array has one non-null
+element before the end mark; trailing text, a second value, a stray bracket, a
+bare scalar, an array or an empty payload all fail this test. Integer fields that are not JSON integers come back
 null without failing the rest of the record.
 """
 
@@ -38,15 +38,20 @@ def payload_text(value: Column) -> Column:
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+#: Stands after the payload; it is only read when the payload's brackets are balanced.
+END_MARK = "end of payload"
+
+
 def parse_payload(text: Column) -> Column:
-    """Array of message structs read from ``[text]``; null when the text is not JSON."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    """Array of message structs read from the text and the end mark; null when the text is not JSON."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"TYPE":"{END_MARK}"}}]'))
     return F.from_json(wrapped, PARSE_SCHEMA, JSON_OPTIONS)
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed payload is exactly one JSON object."""
-    one = (F.size(parsed) == 1) & F.try_element_at(parsed, F.lit(1)).isNotNull()
+    one = ((F.size(parsed) == 2) & F.try_element_at(parsed, F.lit(1)).isNotNull()
+           & (F.try_element_at(parsed, F.lit(2)).getField("TYPE") == END_MARK))
     return F.coalesce(one, F.lit(False))
 
 
@@ -57,9 +62,9 @@ def message_struct(parsed: Column) -> Column:
 
 def parses_as_json(text: Column) -> Column:
     """True when the text is one complete JSON value of any kind, white space around allowed."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
     values = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    return F.coalesce((F.size(values) == 2) & (F.try_element_at(values, F.lit(2)) == END_MARK), F.lit(False))
 
 
 def number_value(text: Column) -> Column:

@@ -24,7 +24,7 @@ from tickwindow.plans import sweep as SW
 from tickwindow.settings import MonitorSettings
 from tickwindow.sources import feed
 from tickwindow.streaming.sinks import TableStore, print_lines
-from tickwindow.work import run_dir
+from tickwindow.work import materialize, run_dir
 
 DEFAULT_CUTOFF = "2026-03-02 16:00:00+00:00"
 MAIN_CONSUMER = "monitor-main"
@@ -132,8 +132,8 @@ def console_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kafka_publish_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed messages turned back into unkeyed JSON topic records."""
-    return R.publish_rows(_ticks(spark, tables_dir))
+    """Typed messages published again as unkeyed JSON records, to a table that stands in for the topic."""
+    return materialize(R.publish_rows(_ticks(spark, tables_dir)), f"{run_dir(spark, 'publish')}/topic")
 
 
 # Settings -----------------------------------------------------------------
@@ -144,9 +144,10 @@ def settings_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every runnable configured metric over the typed message archive, in one job."""
-    return SW.sweep_results(_ticks(spark, tables_dir), feed.read_table(spark, tables_dir, "window_settings"),
-                            run_dir(spark, "settings_sweep"))
+    """Every runnable configured metric over the typed message archive; settings that cannot run are written beside it."""
+    work, settings = run_dir(spark, "settings_sweep"), feed.read_table(spark, tables_dir, "window_settings")
+    SW.settings_check(settings).where("not runnable").write.parquet(f"{work}/rejected_settings")
+    return SW.sweep_results(_ticks(spark, tables_dir), settings, work)
 
 
 def settings_store_update(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,11 +177,11 @@ def message_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bad_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid records with their reason, written to a quarantine table and returned from it."""
+    """Invalid records with their reason, from a quarantine table; the valid ones go on to the metrics."""
     work = run_dir(spark, "quarantine")
     good, bad = R.split_records(_records(spark, tables_dir))
-    bad.write.mode("errorifexists").parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine")
+    MON.publish_results(spark, MON.tick_results(good), work, print_results=False)
+    return materialize(bad, f"{work}/quarantine")
 
 
 def coerce_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from the same batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,21 +87,28 @@ class TableStore:
         self._write(upsert(self.read(before=version), updates), version)
 
 
+def redis_client(host: str, port: int):
+    import redis  # optional dependency, needed only on executors that write
+
+    return redis.Redis(host=host, port=port)
+
+
 class RedisStore:
-    """Key/value store on a Redis server; values are written with ``SET`` from the executors."""
+    """Key/value store on a Redis server; values are written with ``SET`` from the executors.
 
-    def __init__(self, host: str = "127.0.0.1", port: int = 6379):
+    ``connect`` makes the client from ``host`` and ``port``; by default it is the ``redis`` package's.
+    """
+
+    def __init__(self, host: str = "127.0.0.1", port: int = 6379, connect: Callable | None = None):
         self.host = host
         self.port = port
+        self.connect = connect or redis_client
 
     def set_values(self, updates: DataFrame, version: int | None = None) -> None:
-        host, port = self.host, self.port
+        host, port, connect = self.host, self.port, self.connect
 
         def write(rows):
-            import redis  # optional dependency, needed only on executors that write
-
-            client = redis.Redis(host=host, port=port)
-            pipe = client.pipeline()
+            pipe = connect(host=host, port=port).pipeline()
             for row in rows:
                 pipe.set(row["key"], row["value"])
             pipe.execute()
