@@ -1,13 +1,16 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts are reduced to templates: numbers, units after numbers, and names become placeholders. Every
-window of template words is hashed and joined with the windows of the benchmark. For items whose windows
-are covered well enough, the words behind the placeholders are compared: one value of the question must
+window of template words is hashed and joined with the windows of the benchmark. As names are known by their
+capitals, texts are also searched in a second form that keeps names as words and ignores case. For items whose
+windows are covered well enough, the words behind the placeholders are compared: one value of the question must
 always stand for one value in the document.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,9 @@ WINDOW = 5
 MIN_LITERALS = 3
 #: Placeholders: private characters, which no word of a text can hold.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
-GAP = r"[^\p{L}\p{M}\p{N}\ue000-\ue002]+"
+#: Stands for the marks inside a number and the spaces inside a name of several words, which are one word each.
+JOINT = "\ue003"
+GAP = r"[^\p{L}\p{M}\p{N}\ue000-\ue003]+"
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hrs ms v w kw mb gb tb hz mph kmh percent "
          "meter meters metre metres kilometer kilometers kilometre kilometres mile miles foot feet inch inches yard yards "
          "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres gallon gallons "
@@ -26,37 +31,60 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hrs ms v w
          "dollar dollars euro euros cent cents degree degrees").split()
 
 
+PART = rf"[\p{{L}}\p{{M}}\p{{N}}{JOINT}]"
 #: A capitalised word after another word is a name; at the start of a sentence or line, or all in capitals, it is not.
-NAMES = r"\p{Lu}(?=\p{Ll})(?<=[\p{L}\p{N},;] \p{Lu})[\p{L}\p{M}\p{N}]*"
-NUMBERS = r"\p{N}(?<![\p{L}\p{M}\p{N}]\p{N})[\p{L}\p{M}\p{N}]*"
+NAMES = rf"\p{{Lu}}(?=\p{{Ll}})(?<=[\p{{L}}\p{{N}},;] \p{{Lu}}){PART}*"
+NUMBERS = rf"\p{{N}}(?<!{PART}\p{{N}}){PART}*"
 MEASURES = rf"({NUMBER}[^\p{{L}}\p{{N}}]{{0,3}})(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}\p{{N}}])"
+MARKS = r"[.,](?=\p{N})(?<=\p{N}[.,])"
+#: The space between a name and a capitalised word after it.
+NAME_SPACES = r" (?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;] \p{Lu}\p{Ll}[\p{L}\p{M}\p{N}]{0,40} )"
+#: Whether names are placeholders, for each form in which texts are searched.
+FORMS = (True, False)
+
 
+def joined(text: Column, names: bool) -> Column:
+    """The text with each number, and each name if ``names`` are placeholders, as one word."""
+    text = F.regexp_replace(text, MARKS, JOINT)
+    return F.regexp_replace(text, NAME_SPACES, JOINT) if names else text
 
-def words_of(text: Column) -> Column:
-    """The words of a text: runs of letters and digits."""
+
+def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, GAP), "")
 
 
-def template_of(text: Column) -> Column:
-    """As many words as ``words_of``, in lower case, with names, numbers and the units after them as placeholders."""
-    named = F.regexp_replace(F.regexp_replace(text, NAMES, NAME), NUMBERS, NUMBER)
-    return words_of(F.regexp_replace(F.lower(named), MEASURES, f"$1{UNIT}"))
+def words_of(text: Column, names: bool) -> Column:
+    """The words of a text: runs of letters and digits, whole numbers and, with ``names``, whole names."""
+    return split_words(joined(text, names))
+
+
+def template_of(text: Column, names: bool) -> Column:
+    """As many words as ``words_of``, in lower case, with numbers, the units after them and ``names`` as placeholders."""
+    text = joined(text, names)
+    named = F.regexp_replace(F.regexp_replace(text, NAMES, NAME) if names else text, NUMBERS, NUMBER)
+    return split_words(F.regexp_replace(F.lower(named), MEASURES, f"$1{UNIT}"))
+
+
+def in_forms(texts: DataFrame, key: str) -> DataFrame:
+    """``key, names, reduced``: the template of each text in every form."""
+    forms = [F.struct(F.lit(names).alias("names"), template_of(F.col("text"), names).alias("reduced")) for names in FORMS]
+    return texts.select(key, F.inline(F.array(*forms)))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key, at, window, reduced``: position and hash of every window of five of each text's ``reduced`` words.
+    """``key, names, at, window, reduced``: position and hash of every window of five of each text's ``reduced`` words.
 
     A window is hashed from two pairs of pairs and the fifth word, so each word is hashed four times, not five
     times per window. Each step is a column of its own, which Spark computes once.
     """
-    def joined(left: str, right: str, by: int) -> Column:
+    def hashed(left: str, right: str, by: int) -> Column:
         return F.zip_with(left, F.slice(right, by + 1, 1 << 30), lambda a, b: F.xxhash64(a, b))
 
-    return (texts.select(key, "reduced", F.transform("reduced", lambda w: F.xxhash64(w)).alias("ones"))
-            .select(key, "reduced", "ones", joined("ones", "ones", 1).alias("pairs"))
-            .select(key, "reduced", "ones", joined("pairs", "pairs", 2).alias("fours"))
-            .select(key, "reduced", F.size("ones").alias("size"), joined("fours", "ones", 4).alias("fives"))
-            .select(key, "reduced", F.posexplode(F.slice("fives", 1, F.greatest(F.col("size") - (WINDOW - 1), F.lit(0))))
+    return (texts.select(key, "names", "reduced", F.transform("reduced", lambda w: F.xxhash64(w)).alias("ones"))
+            .select(key, "names", "reduced", "ones", hashed("ones", "ones", 1).alias("pairs"))
+            .select(key, "names", "reduced", "ones", hashed("pairs", "pairs", 2).alias("fours"))
+            .select(key, "names", "reduced", F.size("ones").alias("size"), hashed("fours", "ones", 4).alias("fives"))
+            .select(key, "names", "reduced", F.posexplode(F.slice("fives", 1, F.greatest(F.col("size") - (WINDOW - 1), F.lit(0))))
                     .alias("at", "window")))
 
 
@@ -65,10 +93,11 @@ def placeholder(word: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """``item_id, item_at, window, n_windows`` for the windows of each item that have enough literal words."""
+    """``item_id, names, item_at, window, n_windows`` for the windows of each item that have enough literal words."""
     literals = F.size(F.filter(F.slice("reduced", F.col("at") + 1, WINDOW), lambda w: ~placeholder(w)))
-    useful = windows(items, "item_id").where(literals >= MIN_LITERALS).select("item_id", F.col("at").alias("item_at"), "window").distinct()
-    return useful.join(useful.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows")), "item_id")
+    useful = (windows(items, "item_id").where(literals >= MIN_LITERALS)
+              .select("item_id", "names", F.col("at").alias("item_at"), "window").distinct())
+    return useful.join(useful.groupBy("item_id", "names").agg(F.countDistinct("item_at").alias("n_windows")), ["item_id", "names"])
 
 
 def slots_of(words: Column, reduced: Column) -> Column:
@@ -87,31 +116,38 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
 
     An item counts as contained when at least ``percent`` of its template windows occur in the document,
     each aligned copy standing for the same question: a value of the item always maps to one value of the
-    document. ``n_changed`` is the largest number of placeholders with another value, 0 for verbatim copies.
+    document. The counts are those of the form that is covered best. ``n_changed`` is the largest number of placeholders with another value, 0 for verbatim copies.
     Whole texts are searched. Items with fewer than five words, or without enough literal words, match
     nothing; neither do null and empty texts, nor rows with null ids. Repeated documents give one row.
     """
     folder = run_dir(docs.sparkSession, "decontaminate")
-    items = benchmark.where("item_id is not null").select(
-        "item_id", words_of(F.col("text")).alias("words"), template_of(F.col("text")).alias("reduced"))
-    wanted = materialize(benchmark_windows(items), f"{folder}/benchmark")
-    slots = items.select("item_id", slots_of(F.col("words"), F.col("reduced")).alias("slots")).dropDuplicates(["item_id"])
+    items = benchmark.where("item_id is not null").select("item_id", "text")
+    reduced = in_forms(items, "item_id")
+    wanted = materialize(benchmark_windows(reduced), f"{folder}/benchmark")
+    slots = reduce(DataFrame.union, [
+        items.select("item_id", F.lit(names).alias("names"),
+                     slots_of(words_of(F.col("text"), names), template_of(F.col("text"), names)).alias("slots"))
+        for names in FORMS]).dropDuplicates(["item_id", "names"])
 
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    found = windows(texts.select("doc_id", template_of(F.col("text")).alias("reduced")), "doc_id").select("doc_id", "at", "window")
+    found = windows(in_forms(texts, "doc_id"), "doc_id").select("doc_id", "names", "at", "window")
+    match = ["doc_id", "item_id", "names", "n_windows"]
     aligned = materialize(
-        found.join(wanted, "window").groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
+        found.join(wanted, ["window", "names"]).groupBy(*match, (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("covered")), f"{folder}/aligned")
     enough = F.col("n_covered") * 100 >= F.col("n_windows") * percent
-    likely = aligned.groupBy("doc_id", "item_id", "n_windows").agg(coverage(F.col("covered")).alias("n_covered")).where(enough)
-    likely = materialize(aligned.join(likely.select("doc_id", "item_id"), ["doc_id", "item_id"]).join(slots, "item_id"),
-                         f"{folder}/likely")
+    likely = aligned.groupBy(*match).agg(coverage(F.col("covered")).alias("n_covered")).where(enough)
+    likely = materialize(aligned.join(likely.select(match[:3]), match[:3]).join(slots, ["item_id", "names"]), f"{folder}/likely")
 
     inside = F.filter("slots", lambda s: F.exists("covered", lambda at: (s["at"] >= at) & (s["at"] < at + WINDOW)))
     pairs = F.transform(inside, lambda s: F.struct(
         s["value"].alias("item"), F.lower(F.get("words", (s["at"] + F.col("shift")).cast("int"))).alias("doc")))
-    compared = (texts.join(likely, "doc_id").withColumn("words", words_of(F.col("text"))).withColumn("pairs", pairs)
+    words = F.when(F.col("names"), words_of(F.col("text"), True)).otherwise(words_of(F.col("text"), False))
+    compared = (texts.join(likely, "doc_id").withColumn("words", words).withColumn("pairs", pairs)
                 .where(F.size(F.array_distinct("pairs")) == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
                 .withColumn("changed", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))))
-    return (compared.groupBy("doc_id", "item_id", "n_windows")
-            .agg(coverage(F.col("covered")).alias("n_covered"), F.max("changed").alias("n_changed")).where(enough))
+    counts = (compared.groupBy(*match)
+              .agg(coverage(F.col("covered")).alias("n_covered"), F.max("changed").alias("n_changed")).where(enough))
+    best = F.min(F.struct((-F.col("n_covered") / F.col("n_windows")).alias("open"), "n_changed", "n_windows", "n_covered"))
+    return (counts.groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", "best.n_windows", "best.n_covered", "best.n_changed"))
