@@ -1,6 +1,6 @@
-"""Remove boilerplate: lines that occur on many distinct sites.
+"""Remove boilerplate: lines that occur on many distinct sites and in as many different texts.
 
-The spread of every line over sites is estimated by HyperLogLog sketches that merge during aggregation.
+A text that was copied to many sites is no boilerplate and keeps its lines. The spread of every line is estimated by HyperLogLog sketches that merge during aggregation.
 Lines whose estimate is too close to the threshold to be sure get an exact distinct count.
 """
 
@@ -17,13 +17,15 @@ DOUBT = 0.25
 
 
 def spread_lines(lines: DataFrame, min_sites: int, folder: str) -> DataFrame:
-    """The hashes of ``lines`` (``line, site``) that occur on at least ``min_sites`` distinct sites."""
+    """The hashes of ``lines`` (``line, site, content``) on at least ``min_sites`` distinct sites and in as many contents."""
+    sites, contents = (F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))) for c in ("site", "content"))
     spread = materialize(
-        lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - DOUBT)), f"{folder}/spread")
-    sure = F.col("sites") > min_sites * (1 + DOUBT)
-    counted = (lines.join(spread.where(~sure).select("line"), "line", "left_semi").distinct()
-               .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
+        lines.groupBy("line").agg(F.least(sites, contents).alias("spread"))
+        .where(F.col("spread") >= min_sites * (1 - DOUBT)), f"{folder}/spread")
+    sure = F.col("spread") > min_sites * (1 + DOUBT)
+    counted = (lines.join(spread.where(~sure).select("line"), "line", "left_semi")
+               .groupBy("line").agg(F.least(F.countDistinct("site"), F.countDistinct("content")).alias("spread"))
+               .where(F.col("spread") >= min_sites))
     return materialize(spread.where(sure).select("line").union(counted.select("line")), f"{folder}/boilerplate")
 
 
@@ -31,16 +33,18 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     """All columns of ``docs`` with boilerplate lines taken out of ``text``, plus ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without white space at their ends. Blank lines always stay. A
-    null source is no site. A null text stays null with 0 lines; a text whose lines all go becomes empty.
+    null source is no site. Texts that differ only in white space count as one. A null text stays null with 0 lines; a text whose lines all go becomes empty.
     Repeated rows and repeated ids are each handled by their own text. An empty table gives an empty result.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
     key = F.xxhash64("text")  # equal texts lose equal lines, so they share one row of positions
     lines = materialize(
-        docs.select(key.alias("text_key"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-        .select("text_key", "site", "at", F.regexp_replace("raw", r"^\s+|\s+$", "").alias("raw")).where("raw != ''")
-        .select("text_key", "site", "at", F.xxhash64("raw").alias("line")), f"{folder}/lines")
-    boilerplate = spread_lines(lines.select("line", "site"), min_sites, folder)
+        docs.select(key.alias("text_key"), F.xxhash64(F.regexp_replace("text", r"\s+", "")).alias("content"),
+                    F.col("source").alias("site"), "text")  # once per text, not once per line
+        .select("text_key", "content", "site", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+        .select("text_key", "content", "site", "at", F.regexp_replace("raw", r"^\s+|\s+$", "").alias("raw")).where("raw != ''")
+        .select("text_key", "content", "site", "at", F.xxhash64("raw").alias("line")), f"{folder}/lines")
+    boilerplate = spread_lines(lines.select("line", "site", "content"), min_sites, folder)
     removed = materialize(lines.join(boilerplate, "line", "left_semi").groupBy("text_key")
                           .agg(F.collect_set("at").alias("_gone")), f"{folder}/removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
