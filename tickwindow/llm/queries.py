@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwindow.llm import (decontaminate, exact_dedup, language_id, line_dedup, mixing, near_dedup, quality, token_records,
-                            toxicity, warc_zip)
+from tickwindow.llm import (collocations, decontaminate, embedding_dedup, exact_dedup, filter_audit, language_id, line_dedup,
+                            mixing, near_dedup, quality, token_records, toxicity, warc_zip)
 from tickwindow.work import materialize, run_dir
 
 END_ID = 2
+#: Most bytes of files that the filter audit reads in one micro-batch.
+AUDIT_BATCH = 64 << 30
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +101,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its group of near duplicates by pairs of words, at a similarity of 80 %."""
     return near_dedup.near_duplicates(table(spark, tables_dir, "documents"), width=2, percent=80)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding the number of others at a cosine of 0.95 or more, and its group over such links."""
+    return embedding_dedup.similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common filters remove from the documents, alone and in every order."""
+    # A stream takes a plain path for a folder; only a pattern may also match a single file.
+    docs = (spark.readStream.schema(table(spark, tables_dir, "documents").schema).option("maxBytesPerTrigger", str(AUDIT_BATCH))
+            .parquet(f"{tables_dir}/documents.parque[t]"))
+    return filter_audit.audit(docs, table(spark, tables_dir, "labels"))
