@@ -125,7 +125,7 @@ def test_filter_audit_matches_a_plain_count_in_any_order_of_arrival(spark, scrat
         spark.createDataFrame([(*row, "", 1) for row in rows[at:at + 60]], DOCS).repartition(1).write.mode("append").parquet(f"{scratch}/docs")
     stream = spark.readStream.schema(DOCS).option("maxFilesPerTrigger", files_at_once).parquet(f"{scratch}/docs")
     table = spark.createDataFrame([(i, *label) for i, label in labels.items()], "doc_id long, quality int, toxic int")
-    found = filter_audit.audit(stream, table).collect()
+    found = filter_audit.audit(stream, table, rows=300).collect()
     assert len(found) == 3 * 600 and set(map(tuple, found)) == plain_audit(rows, labels)
 
 

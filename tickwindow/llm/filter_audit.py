@@ -4,6 +4,10 @@ The documents come as a stream. Filters A to D look at one text only; E fails a
 id holds, which a later file can still change. The state of each text is therefore the smallest id seen so far.
 When a smaller one arrives, the former one is taken out of the counters and added again as a copy. Counters are
 kept per part of the corpus and combination of failed filters; the report over all orders comes from them alone.
+
+One state entry holds the texts of one hash bucket, about ``TEXTS_PER_BUCKET``, as each entry costs a call to
+Python. For a corpus whose texts outgrow the executors' heap at about 100 bytes each, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -23,10 +27,9 @@ COPY = "E"
 NO_ID = 2**63 - 1
 PLACE = ["part", "quality", "toxic", "fails"]
 ROWS = "text_key binary, id long, part string, quality int, toxic int, fails string, n long"
-STATE = "id long, part string, quality int, toxic int, fails string"
+STATE = "texts array<struct<text_key: binary, id: long, part: string, quality: int, toxic: int, fails: string>>"
 CHANGES = "part string, quality int, toxic int, fails string, n long"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+TEXTS_PER_BUCKET = 100
 
 
 def failed_alone(text: Column) -> Column:
@@ -56,27 +59,28 @@ def first_of_each_text(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def settle(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The changes of the counters when new rows of one text arrive; ``state`` is its first row so far."""
-    first, changes = state.getOption, Counter()
+    """The changes of the counters when new rows arrive; ``state`` has the first row so far of each text of a bucket."""
+    first = {bytes(text_key): tuple(row) for text_key, *row in (state.get[0] if state.exists else [])}
+    changes = Counter()
     for frame in frames:
-        for id_, part, quality, toxic, fails, n in zip(*(frame[name].tolist() for name in ("id", *PLACE, "n"))):
-            row = (id_, part, quality, toxic, fails)
-            if fails.endswith(COPY):
-                changes[row[1:]] += n
+        for text_key, *row, n in zip(*(frame[name].tolist() for name in ("text_key", "id", *PLACE, "n"))):
+            if row[-1].endswith(COPY):
+                changes[tuple(row[1:])] += n
                 continue
-            if first is None or row < first:
-                first, row = row, first
-                changes[first[1:]] += 1
-                if row is None:
+            row, known = tuple(row), first.get(text_key)
+            if known is None or row < known:
+                first[text_key] = row
+                changes[row[1:]] += 1
+                if known is None:
                     continue
-                changes[row[1:]] -= 1
-            changes[(*row[1:4], row[4] + COPY)] += 1
-    if first is not None:
-        state.update(first)
+                changes[known[1:]] -= 1
+                row = known
+            changes[(*row[1:-1], row[-1] + COPY)] += 1
+    state.update(([(text_key, *row) for text_key, row in first.items()],))
     yield pd.DataFrame([(*place, n) for place, n in changes.items()], columns=[*PLACE, "n"])
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, buckets: int, folder: str) -> DataFrame:
     """``part, fails, n, good, toxic``: documents by failed filters, after all files of the stream ``docs``.
 
     Changes are written per micro-batch, so that a repeated one replaces its own.
@@ -89,22 +93,17 @@ def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame
             .select("text_key", F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "part",
                     *[F.coalesce(name, F.lit(0)).cast("int").alias(name) for name in ("quality", "toxic")], "fails",
                     F.lit(1).cast("long").alias("n")))
-    changes = (rows.mapInPandas(first_of_each_text, ROWS).groupBy("text_key")
+    changes = (rows.mapInPandas(first_of_each_text, ROWS)
+               .withColumn("bucket", F.pmod(F.xxhash64("text_key"), F.lit(buckets))).groupBy("bucket")
                .applyInPandasWithState(settle, CHANGES, STATE, "update", "NoTimeout"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy(PLACE).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={batch_id}")
 
-    spark = docs.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS_DB)  # keeps the state of many texts out of the executors' heap
-    try:
-        query = (changes.writeStream.foreachBatch(write).outputMode("update").trigger(availableNow=True)
-                 .option("checkpointLocation", f"{folder}/checkpoint").start())
-    finally:
-        spark.conf.set(PROVIDER, before)
+    query = (changes.writeStream.foreachBatch(write).outputMode("update").trigger(availableNow=True)
+             .option("checkpointLocation", f"{folder}/checkpoint").start())
     query.awaitTermination()
-    written = spark.read.schema(CHANGES).parquet(f"{folder}/changes")
+    written = docs.sparkSession.read.schema(CHANGES).parquet(f"{folder}/changes")
     return (written.groupBy("part", "fails")
             .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("quality") == 1, F.col("n")).otherwise(0)).alias("good"),
                  F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic")).where("n > 0"))
@@ -128,13 +127,13 @@ def all_orders(counters: DataFrame) -> DataFrame:
     return report.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "filter"))).drop("filter")
 
 
-def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def audit(docs: DataFrame, labels: DataFrame, rows: int = 10**6) -> DataFrame:
     """One row per part, order of the filters and step: ``part, filter_order, step, kept, removed, redundant,
     unique_fails, good_lost, toxic_lost, shapley``.
 
     ``docs`` is a stream of documents; a part is a language, the empty text for null. ``labels`` (``doc_id, quality,
-    toxic``) is a table. A null text counts as empty. Rows without an id come after all others; of rows that repeat
+    toxic``) is a table; ``rows`` says about how many documents there are, which only sets how the state is split. A null text counts as empty. Rows without an id come after all others; of rows that repeat
     both id and text one counts as the first and the others as copies. An empty stream gives an empty result; other
     columns are ignored.
     """
-    return all_orders(count_failures(docs, labels, run_dir(docs.sparkSession, "filter-audit")))
+    return all_orders(count_failures(docs, labels, rows // TEXTS_PER_BUCKET + 1, run_dir(docs.sparkSession, "filter-audit")))

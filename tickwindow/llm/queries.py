@@ -116,6 +116,7 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five common filters remove from the documents, alone and in every order."""
     # A stream takes a plain path for a folder; only a pattern may also match a single file.
-    docs = (spark.readStream.schema(table(spark, tables_dir, "documents").schema).option("maxBytesPerTrigger", str(AUDIT_BATCH))
+    known = table(spark, tables_dir, "documents")
+    docs = (spark.readStream.schema(known.schema).option("maxBytesPerTrigger", str(AUDIT_BATCH))
             .parquet(f"{tables_dir}/documents.parque[t]"))
-    return filter_audit.audit(docs, table(spark, tables_dir, "labels"))
+    return filter_audit.audit(docs, table(spark, tables_dir, "labels"), known.count())
