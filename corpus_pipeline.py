@@ -16,11 +16,24 @@ from tickwindow.llm.queries import END_ID, rotating_weights, table
 from tickwindow.work import materialize, run_dir
 
 LEAST_QUALITY = 0.3
+#: Bits of a hashed id that choose one of the 64-bit words of a bitmap.
+WORD_BITS = 18
 
 
-def only_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (``left_semi``) or not in it (``left_anti``)."""
-    return docs.join(ids.select("doc_id"), "doc_id", how).select(docs.columns)
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows without an id stay.
+
+    A bitmap of hashed ids, ``2 ** WORD_BITS`` short rows at most, goes to every task. Rows that it does not mark stay where they
+    are read; only the others are compared with the ids themselves.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.shiftrightunsigned(place, 64 - WORD_BITS), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    marks = ids.where("doc_id is not null").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = (docs.select("doc_id", F.struct(*docs.columns).alias("row"), word.alias("at"), bit.alias("bit"))
+            .join(F.broadcast(marks), F.col("at") == F.col("word"), "left")
+            .withColumn("marked", F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))))
+    checked = rows.where("marked").join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+    return rows.where("not marked").select("row.*").union(checked.select("row.*"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,29 +41,35 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     scores = quality.score(docs, quality.train(docs, labels))
     rejected = materialize(scores.where(F.col("score") < LEAST_QUALITY), f"{run_dir(spark, 'quality')}/rejected")
-    return only_ids(docs, rejected, "left_anti")
+    return without(docs, rejected)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave one document of each group of near duplicates, and one row of each document."""
-    extra = near_dedup.near_duplicates(docs).where(~F.col("kept"))
-    return only_ids(docs, materialize(extra, f"{run_dir(spark, 'near-duplicates')}/extra"), "left_anti")
+    """Leave one document of each group of near duplicates, and one row of each id; rows without an id stay.
+
+    Of rows that repeat an id, the first by all columns stays.
+    """
+    folder = run_dir(spark, "near-duplicates")
+    groups = materialize(near_dedup.near_duplicates(docs).select("doc_id", "kept"), f"{folder}/groups")
+    repeated = materialize(groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
+                           .where("n > 1 and kept"), f"{folder}/repeated")
+    single = without(docs, groups.where("not kept").select("doc_id").union(repeated.select("doc_id")))
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*docs.columns)
+    first = docs.join(repeated.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("row"))
+    return single.union(first.select("row.*"))
 
 
 def leave_out_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     leaks = decontaminate.leaked_items(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return only_ids(docs, materialize(leaks, f"{run_dir(spark, 'benchmark')}/leaks"), "left_anti")
+    return without(docs, materialize(leaks, f"{run_dir(spark, 'benchmark')}/leaks"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights; copies are rows of their own."""
-    folder = run_dir(spark, "mix")
-    sized = materialize(mixing.measured(docs), f"{folder}/sizes")
-    copies = materialize(mixing.mix_sources(sized, rotating_weights(sized)).where("copies > 0").select("doc_id", "copies"),
-                         f"{folder}/copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    return mixing.repetitions(docs, rotating_weights)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

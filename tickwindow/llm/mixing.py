@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwindow.work import materialize, run_dir
 
 GROUP_ROWS = 5000
+#: Parts into which the documents of a source are dealt by hash to find the share that is repeated once more.
+LUCK_PARTS = 4096
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -80,3 +82,35 @@ def mix_sources(sized: DataFrame, weights: DataFrame, share: float = 1.0, max_ep
     targets = materialize(fill_targets(materialize(totals, f"{folder}/sources"), share, max_epochs), f"{folder}/targets")
     facts = targets.select(F.col("source").alias("name"), "source_size", "source_rows", "target")
     return taken_words(sized.select("doc_id", "source", "size").join(facts, F.col("source").eqNullSafe(F.col("name"))).drop("name"), seed)
+
+
+def luck_part(seed: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(LUCK_PARTS))
+
+
+def repetitions(docs: DataFrame, weights_of: Callable[[DataFrame], DataFrame], share: float = 1.0, max_epochs: float = 2.0,
+                seed: int = 0) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; texts stay where they are read.
+
+    ``weights_of`` turns a table of all sources (``source``) into their weights (``source, weight``). Every document gets
+    the whole repetitions that are due to its source, and those of the first hash parts one more, up to the part where
+    the source comes closest to its target. Rows with the same id are repeated alike. A row without an id or a source
+    counts like any other; an empty table gives an empty result. All columns are kept as they are.
+    """
+    folder = run_dir(docs.sparkSession, "repetitions")
+    parts = materialize(measured(docs).groupBy("source", luck_part(seed).alias("part")).agg(F.sum("size").alias("size")), f"{folder}/parts")
+    totals = parts.groupBy("source").agg(F.sum("size").alias("source_size"))
+    named = weights_of(totals).select(F.col("source").alias("name"), F.greatest("weight", F.lit(0)).alias("weight"))
+    totals = totals.join(named, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").fillna(0, ["weight"])
+    targets = materialize(fill_targets(materialize(totals, f"{folder}/sources"), share, max_epochs), f"{folder}/targets")
+    targets = targets.where("target > 0").select(F.col("source").alias("name"), F.floor(F.col("target") / F.col("source_size")).alias("whole"),
+                                                 (F.col("target") % F.col("source_size")).alias("due"))
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("part"))  # at most LUCK_PARTS rows of each source
+    closest = (parts.withColumn("taken", so_far).join(targets, F.col("source").eqNullSafe(F.col("name")))
+               .groupBy("name", "whole", "due").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("due")).alias("off"), "part")).alias("best")))
+    limits = closest.select("name", "whole", F.when(F.col("best.off") < F.col("due"), F.col("best.part")).otherwise(-1).alias("last"))
+    limits = materialize(limits, f"{folder}/limits").select(F.struct("name", "whole", "last").alias("limit"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("of"), luck_part(seed).alias("part"))
+    copies = F.col("limit.whole") + F.when(F.col("part") <= F.col("limit.last"), 1).otherwise(0)
+    return (rows.join(limits, F.col("of").eqNullSafe(F.col("limit.name")))
+            .select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*"))
