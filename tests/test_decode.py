@@ -2,11 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from feed_times import utc
 from fixtures import records_df
 from tickwindow.functions import messages as M
 from tickwindow.functions.text import double_text
 from tickwindow.operators.feed_quality import frame_parse_split
 from tickwindow.plans import records as R
+from tickwindow.schema import RECORD_SCHEMA
 from tickwindow.sources import feed
 
 BAD_INPUT = [
@@ -36,6 +38,32 @@ BAD_INPUT = [
 ]
 
 
+def decoded(spark, payloads):
+    """Decoded records by position; payloads are bytes."""
+    rows = [(None, bytearray(payload), "crypto-trade", 0, i, utc(i), 0) for i, payload in enumerate(payloads)]
+    return {r["offset"]: r for r in feed.decode_records(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()}
+
+
+def test_bytes_that_are_not_utf8_are_malformed(spark):
+    rows = decoded(spark, [b'{"TYPE":"999","M":"\xff\xfe"}', '{"TYPE":"999","M":"\u00e9"}'.encode()])
+    assert (rows[0]["status"], rows[1]["status"], rows[1]["M"]) == ("malformed", "valid", "\u00e9")
+
+
+def test_a_payload_cannot_end_itself(spark):
+    forged = '{"TYPE":"1"},{"TYPE":"end of payload"}] junk'
+    rows = decoded(spark, [forged.encode(), f'{forged}{{"TYPE":"1"}}'.encode(), b'{"TYPE":"1"}] , ['])
+    assert {r["status"] for r in rows.values()} == {"malformed"}
+
+
+def test_numbers_in_text_fields_keep_their_own_characters(spark):
+    numbers = ["1.10", "1e2", "-0", "0", "2", "2.0", "12E+3", "-1.50e-2"]
+    inside = r'{"TYPE" : 1.10 ,"M":"say \"F\":1.10, \\","F": 1.20}'
+    rows = decoded(spark, [f'{{"TYPE":{n},"F":\n{n}}}'.encode() for n in numbers] + [inside.encode(), b'{"TYPE":01}', b'{"TYPE":1.}'])
+    assert [(rows[i]["TYPE"], rows[i]["F"]) for i in range(len(numbers))] == [(n, n) for n in numbers]
+    assert (rows[8]["TYPE"], rows[8]["M"], rows[8]["F"]) == ("1.10", 'say "F":1.10, \\', "1.20")
+    assert rows[9]["status"] == rows[10]["status"] == "malformed"
+
+
 def test_bad_input_statuses(spark):
     rows = [(i, text) for i, (text, _) in enumerate(BAD_INPUT)]
     records = records_df(spark, rows)
@@ -50,7 +78,7 @@ def test_null_value_is_malformed(spark):
 
 def test_typed_fields_and_coercion(spark):
     payloads = [
-        (1, '{"TYPE":0,"M":"Zürichex","FSYM":"BTC","TSYM":"USD","F":2,"ID":107,"TS":1604182041,'
+        (1, '{"TYPE":0,"M":"Zürichex","FSYM":"BTC","TSYM":"USD","F":2,"ID":107,"TS":1700000017,'
             '"Q":"0.5","P":"14000.5","TOTAL":"7.9","RTS":"17","CCSEQ":1.5,"TSNS":true}'),
         (2, '{"TYPE":"0","FSYM":" btc","TSYM":"USD","F":2.0,"P":true,"TOTAL":-1.9}'),
         (3, '{"TYPE":"0","FSYM":"BTC","TSYM":"USD","F":"2","P":"NaN","TOTAL":1e30}'),
@@ -61,7 +89,7 @@ def test_typed_fields_and_coercion(spark):
     first = decoded[0]
     assert (first["TYPE"], first["F"], first["ID"], first["M"]) == ("0", "2", "107", "Zürichex")
     assert (first["Q"], first["P"], first["TOTAL"]) == (0.5, 14000.5, 7.9)
-    assert (first["TS"], first["RTS"], first["CCSEQ"], first["TSNS"]) == (1604182041, None, None, None)
+    assert (first["TS"], first["RTS"], first["CCSEQ"], first["TSNS"]) == (1700000017, None, None, None)
     assert decoded[1]["F"] == "2.0" and decoded[1]["FSYM"] == " btc" and decoded[1]["P"] is None
     assert decoded[2]["P"] is None
     assert decoded[3]["P"] == 1.4652e-05

@@ -11,10 +11,12 @@ null without failing the rest of the record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwindow.schema import INTEGER_FIELDS, MESSAGE_FIELDS, NUMBER_FIELDS, PARSE_SCHEMA
+from tickwindow.schema import INTEGER_FIELDS, MESSAGE_FIELDS, NUMBER_FIELDS, PARSE_SCHEMA, TEXT_FIELDS
 
 # Strict JSON: no single quotes, no NaN/Infinity literals, no unquoted names.
 JSON_OPTIONS = {
@@ -31,20 +33,30 @@ MISSING_FIELD = "missing_field"
 
 
 def payload_text(value: Column) -> Column:
-    """Record bytes as UTF-8 text; string columns pass through."""
-    return value.cast("string")
+    """Record bytes as text, null when they are not valid UTF-8."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-#: Stands after the payload; it is only read when the payload's brackets are balanced.
-END_MARK = "end of payload"
+#: Stands after the payload; it is only read when the payload's brackets are balanced. It is drawn anew in each
+#: process, so that no payload can hold it.
+END_MARK = f"end of payload {uuid.uuid4().hex}"
+
+#: A text field with a number as its value. Quotes inside JSON strings are escaped, so none of them can match.
+NUMBER_IN_TEXT_FIELD = (r'(?<!\\)"(' + "|".join(TEXT_FIELDS) + r')"(\s*:\s*)'
+                        r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
 
 
 def parse_payload(text: Column) -> Column:
-    """Array of message structs read from the text and the end mark; null when the text is not JSON."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"TYPE":"{END_MARK}"}}]'))
+    """Array of message structs read from the text and the end mark; null when the text is not JSON.
+
+    Numbers in text fields are quoted first, or the parser would write 1.10 as 1.1.
+    """
+    quoted = F.regexp_replace(text, NUMBER_IN_TEXT_FIELD, '"$1"$2"$3"')
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f',{{"TYPE":"{END_MARK}"}}]'))
     return F.from_json(wrapped, PARSE_SCHEMA, JSON_OPTIONS)
 
 

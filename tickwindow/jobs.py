@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwindow.functions.text import console_line, double_text
+from tickwindow.functions.trades import is_trade
 from tickwindow.operators import feed_quality as FQ
 from tickwindow.operators import latest as L
 from tickwindow.operators import metrics as MX
@@ -208,6 +209,21 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FQ.arrival_lateness(_records(spark, tables_dir))
 
 
+def stream_lateness_drops(spark: SparkSession, tables_dir: str, delay: int = 5) -> DataFrame:
+    """Windows of both metrics that a live stream waiting ``delay`` seconds would close before all messages are read."""
+    return FQ.lateness_drops(R.record_statuses(_records(spark, tables_dir)), delay=delay)
+
+
+def lost_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of sequence numbers of each market that no trade on the topic holds, to fetch these trades again."""
+    return FQ.lost_numbers(R.valid_messages(_records(spark, tables_dir)).where(is_trade(F.col("TYPE"))))
+
+
+def trade_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange how long after their exchange time trades reach the topic."""
+    return FQ.delays(R.valid_messages(_records(spark, tables_dir)).where(is_trade(F.col("TYPE"))))
+
+
 def quiet_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-second slots without a valid message between the first and the last one."""
     times = R.valid_messages(_records(spark, tables_dir)).select("arrival_ts")

@@ -33,6 +33,11 @@ def source_rows(records: DataFrame, settings: MonitorSettings = MonitorSettings(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
+def record_statuses(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
+    """``topic, partition, offset, timestamp, status`` of every distinct record."""
+    return _decoded(records, settings).select(*KEY, "timestamp", "status").distinct()
+
+
 def message_validity(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """``partition, offset, status`` for every distinct record."""
     return (_decoded(records, settings).select(*KEY, "status").distinct()
@@ -113,14 +118,14 @@ def window_assignment(records: DataFrame, settings: MonitorSettings = MonitorSet
 def publish_rows(ticks: DataFrame, topic: str = "crypto-trade") -> DataFrame:
     """Typed messages as unkeyed JSON topic records, to replay an archive.
 
-    Null fields are left out of the JSON object, and so is a NaN number, which
-    JSON cannot write; ``arrival_ts`` is not part of the message.
+    Null fields are left out of the JSON object, and so are NaN and infinite
+    numbers, which JSON cannot write; ``arrival_ts`` is not part of the message.
     """
     fields = []
     for name in MESSAGE_FIELDS:
         c = F.col(name)
         if name in ("Q", "P", "TOTAL"):
-            c = F.nanvl(c, F.lit(None).cast("double"))
+            c = F.when(F.abs(c) < float("inf"), c)  # NaN counts as larger than any number
         fields.append(c.alias(name))
     value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), "UTF-8")
     return ticks.select(F.lit(None).cast("binary").alias("key"), value.alias("value"),
