@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-EPOCH = 1604182040  # fixture times are seconds after this instant
+EPOCH = 1690582040  # fixture times are seconds after this instant
 
 
 def utc(seconds: float) -> datetime:

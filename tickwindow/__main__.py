@@ -21,11 +21,11 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tickwindow.settings import MonitorSettings
 from tickwindow.sources import kafka
 from tickwindow.streaming import monitor as SM
+from tickwindow.streaming.clock_windows import clock_stream
 from tickwindow.streaming.sinks import RedisStore
 from tickwindow.work import shared_dir
 
@@ -50,10 +50,11 @@ def start_monitor(spark: SparkSession, argv: list[str], store=None):
     else:
         records = kafka.kafka_stream(spark, settings)
     if own.processing_time:
-        records = records.withColumn("timestamp", F.current_timestamp())
-    ticks = None if own.once else kafka.clock_ticks(spark, settings.slide)
-    inputs = SM.record_inputs(records, settings, ticks=ticks)
-    metrics = SM.monitor_stream(inputs, settings, lateness_seconds=lateness, dedup_keys=SM.KEY_COLUMNS)
+        metrics = clock_stream(SM.record_inputs(records, settings), settings)
+    else:
+        ticks = None if own.once else kafka.clock_ticks(spark, settings.slide)
+        inputs = SM.record_inputs(records, settings, ticks=ticks)
+        metrics = SM.monitor_stream(inputs, settings, lateness_seconds=lateness, dedup_keys=SM.KEY_COLUMNS)
     store = store if store is not None else RedisStore(settings.redis_host, settings.redis_port)
     trigger = {"availableNow": True} if own.once else {"processingTime": f"{settings.slide} seconds"}
     return SM.start(metrics, SM.ResultSink(results, store), checkpoint, trigger=trigger, name="trade-monitor")

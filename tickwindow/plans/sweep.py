@@ -124,6 +124,9 @@ def sweep_stream(inputs: DataFrame, settings: DataFrame, lateness_seconds: int =
     from tickwindow.streaming.monitor import kinds_stream
 
     rows = runnable_settings(settings)
+    if not rows:
+        return inputs.where(F.lit(False)).select(F.lit(0).cast("bigint").alias("setting_id"), F.col("arrival_ts").alias("window_start"),
+                                                 F.col("arrival_ts").alias("window_end"), F.lit("").alias("key"), F.lit("").alias("value"))
     kinds = []
     for s in rows:
         ok = TR.is_trade(F.col("TYPE")) & TR.on_side(F.col("FSYM"), F.col("TSYM"), F.col("F"),

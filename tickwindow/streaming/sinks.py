@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwindow.functions.text import console_line
@@ -86,6 +86,10 @@ class TableStore:
         version = max(self.current_version() + 1 if version is None else version, 1)
         self._write(upsert(self.read(before=version), updates), version)
 
+    def set_in_order(self, writes: DataFrame, version: int) -> None:
+        """``SET`` every row of ``writes`` (``key, write_no, value``) in the order of ``write_no``."""
+        self.set_values(latest_values(writes, ("write_no",)), version)
+
 
 def redis_client(host: str, port: int):
     import redis  # optional dependency, needed only on executors that write
@@ -115,6 +119,39 @@ class RedisStore:
 
         updates.select("key", F.col("value").cast("string").alias("value")).foreachPartition(write)
 
+    def set_in_order(self, writes: DataFrame, version: int | None = None) -> None:
+        """``SET`` every row of ``writes`` (``key, write_no, value``); those of one key in the order of ``write_no``."""
+        self.set_values(writes.repartition("key").sortWithinPartitions("key", "write_no"), version)
+
+
+class WriteLog:
+    """``foreachBatch`` handler that sets every window's result in the store, not only the newest, and logs each write.
+
+    The writes of a key are numbered from 1 in the order of their windows, on across micro-batches: a stream
+    emits windows as they close, so later batches hold later windows. The log owns ``path``. A replayed micro-batch
+    takes the same numbers again and replaces its own ``batch=<id>`` folder.
+    """
+
+    def __init__(self, path: str, store):
+        self.path = path.rstrip("/")
+        self.store = store
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            earlier = spark.read.parquet(self.path).where(F.col("batch") < batch_id)
+        except AnalysisException:  # nothing written yet
+            earlier = spark.createDataFrame([], "key string, write_no long")
+        last = earlier.groupBy("key").agg(F.max("write_no").alias("last"))
+        place = F.row_number().over(Window.partitionBy("key").orderBy("window_end"))  # the windows that closed in one batch
+        writes = (batch.join(last, "key", "left")
+                  .select("key", (F.coalesce("last", F.lit(0)) + place).cast("long").alias("write_no"), "window_end", "value"))
+        folder = f"{self.path}/batch={batch_id}"
+        writes.write.mode("overwrite").parquet(folder)
+        written = spark.read.parquet(folder)
+        if not written.isEmpty():
+            self.store.set_in_order(written, version=batch_id + 1)
+
 
 def write_latest(store, results: DataFrame, version: int | None = None) -> None:
     """Set each key of ``results`` to the value of its latest-ending window."""
