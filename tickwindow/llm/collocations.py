@@ -26,6 +26,11 @@ from tickwindow.work import materialize, run_dir
 UNKNOWN = "und"
 #: Bits of a hash that choose its mark. The bitmap takes 8 MB.
 MARK_BITS = 26
+#: Text whose phrase hashes make up one range, in bytes, and the fewest bits that choose a range.
+RANGE_BYTES = 32 << 20
+LEAST_RANGE_BITS = 8
+#: Distinct hashes that a task holds before it passes them on.
+MOST_HELD = 1 << 22
 #: Ends a piece: . , ; : ! ? line feed, vertical tab, form feed and carriage return.
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -76,22 +81,69 @@ def marked_phrases(phrases: Phrases, size: int, marks: np.ndarray) -> np.ndarray
     return at[is_marked(marks, shorter[at]) & is_marked(marks, shorter[at + 1])]
 
 
-def frequent_hashes(texts: DataFrame, sizes: tuple[int, ...], least: int, marks: np.ndarray | None) -> np.ndarray:
-    """A bitmap of the phrase hashes of ``sizes`` words that occur ``least`` times, added to ``marks``."""
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key in rising order with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[firsts], np.add.reduceat(counts[order], firsts) if len(keys) else counts
+
+
+def packed(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rising keys as one row per range, of four bytes a key; only keys that occur more than once carry a count."""
+    for chosen in (counts == 1, counts > 1):
+        part, n = keys[chosen], counts[chosen]
+        ranges, firsts = np.unique(part >> np.uint64(32), return_index=True)
+        ends = np.append(firsts, len(part)).astype(np.int32)
+        low, n = part.astype(np.uint32), n if len(n) and n[0] > 1 else n[:0]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(ranges.astype(np.int64)),
+            pa.Array.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(ends * 4), pa.py_buffer(low)]),
+            pa.Array.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(ends * 8 if len(n) else ends * 0), pa.py_buffer(n)]),
+        ], ["range", "keys", "counts"])
+
+
+def frequent_hashes(texts: DataFrame, sizes: tuple[int, ...], least: int, marks: np.ndarray | None, range_bits: int) -> np.ndarray:
+    """A bitmap of the phrase hashes of ``sizes`` words that occur ``least`` times, added to ``marks``.
+
+    The first ``range_bits`` bits of a hash choose its range, the next 32 stand for it there. Tasks sum their counts and pass
+    them on packed by range; each range is summed by itself.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(marks)
+    unused = np.uint64(32 - range_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held = [], [], 0
         for batch in (part for batch in batches for part in small_parts(batch, 1)):
             phrases = Phrases(batch)
             for size in sizes:
                 at = phrases.within_pieces(size) if shared.value is None else marked_phrases(phrases, size, shared.value)
-                keys, n = np.unique(phrases.hashes_of(size)[at], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    place = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MARK_BITS}) & 63 as int))")
-    rows = (texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow())
+                some, n = np.unique(phrases.hashes_of(size)[at] >> unused, return_counts=True)
+                keys.append(some)
+                counts.append(n)
+                held += len(some)
+            if held > MOST_HELD:
+                some, n = summed(np.concatenate(keys), np.concatenate(counts))
+                keys, counts, held = [some], [n], len(some)
+                if held > MOST_HELD // 2:
+                    yield from packed(some, n)
+                    keys, counts, held = [], [], 0
+        if held:
+            yield from packed(*summed(np.concatenate(keys), np.concatenate(counts)))
+
+    def frequent(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part, np.uint32) for part in rows["keys"].to_pylist()]
+        counts = [np.frombuffer(n, np.int64) if n else np.ones(len(part), np.int64) for part, n in zip(parts, rows["counts"].to_pylist())]
+        low, n = summed(np.concatenate(parts), np.concatenate(counts))
+        hashes = (np.uint64(key[0].as_py() << 32) | low[n >= least].astype(np.uint64)) << unused
+        place = hashes >> np.uint64(64 - MARK_BITS)
+        words, firsts = np.unique(place >> np.uint64(6), return_index=True)
+        bits = np.uint64(1) << (place & np.uint64(63))
+        bits = np.bitwise_or.reduceat(bits, firsts) if len(firsts) else bits
+        return pa.table({"word": words.astype(np.int64), "bits": bits.view(np.int64)})
+
+    rows = (texts.mapInArrow(run, "range long, keys binary, counts binary").groupBy("range")
+            .applyInArrow(frequent, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
     out = np.zeros(1 << (MARK_BITS - 6), np.uint64) if marks is None else marks.copy()
     out[rows["word"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return out
@@ -153,9 +205,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     """
     folder = run_dir(docs.sparkSession, "collocations")
     texts = docs.select("lang", "text")
-    marks = frequent_hashes(texts, (1, 2), least, None)
+    text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    range_bits = min(32, max(LEAST_RANGE_BITS, (text_size // RANGE_BYTES).bit_length()))
+    marks = frequent_hashes(texts, (1, 2), least, None, range_bits)
     for size in range(3, longest + 1):
-        marks = frequent_hashes(texts, (size,), least, marks)
+        marks = frequent_hashes(texts, (size,), least, marks, range_bits)
     counts = materialize(phrase_counts(texts, longest, marks).where((F.col("a") >= least) | (F.col("size") == 0)), f"{folder}/counts")
 
     count_of = counts.where("size > 0").select("lang", "phrase", "a")
