@@ -6,7 +6,8 @@ import pytest
 from tickwindow import jobs
 from tickwindow.oracle import SETTINGS_RUNNABLE_SQL, reference_sql
 
-TABLES = ["feed_records", "trade_ticks", "captured_frames", "channel_subs", "window_settings", "metric_store"]
+TABLES = ["feed_records", "trade_ticks", "captured_frames", "channel_subs", "window_settings", "metric_store",
+          "broker_records"]
 # The strict monitor stops on the invalid records the tables hold; its failure is tested on its own.
 JOB_NAMES = sorted(name for name in reference_sql() if hasattr(jobs, name) and name != "strict_trade_monitor")
 

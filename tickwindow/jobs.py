@@ -2,7 +2,7 @@
 
 Each job takes a Spark session and the folder holding the tables
 (``feed_records``, ``trade_ticks``, ``captured_frames``, ``channel_subs``,
-``window_settings``, ``metric_store``, one Parquet file each) and returns its
+``window_settings``, ``metric_store``, ``broker_records``, one Parquet file each) and returns its
 result as a DataFrame. Jobs with side effects (result tables, console lines,
 the key/value store) write into a fresh folder under the cluster's shared
 checkpoint folder and return what they wrote.
@@ -18,8 +18,10 @@ from tickwindow.functions.trades import is_trade
 from tickwindow.operators import feed_quality as FQ
 from tickwindow.operators import latest as L
 from tickwindow.operators import metrics as MX
+from tickwindow.plans import field_census as FC
 from tickwindow.plans import monitor as MON
 from tickwindow.plans import records as R
+from tickwindow.plans import redundant_feeds as RF
 from tickwindow.plans import subscriptions as SUB
 from tickwindow.plans import sweep as SW
 from tickwindow.settings import MonitorSettings
@@ -35,6 +37,10 @@ def _records(spark, tables_dir):
     return feed.spread(feed.read_table(spark, tables_dir, "feed_records"))
 
 
+def _broker_records(spark, tables_dir):
+    return feed.spread(feed.read_table(spark, tables_dir, "broker_records"))
+
+
 def _frames(spark, tables_dir):
     return feed.spread(feed.read_table(spark, tables_dir, "captured_frames"))
 
@@ -291,6 +297,33 @@ def strict_trade_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.run_strict(spark, _records(spark, tables_dir), work, TableStore(spark, f"{work}/store"))
 
 
+def archive_replay_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed message archive published to the topic again, and the monitor over the published records."""
+    work = run_dir(spark, "archive_replay")
+    good, bad = R.split_records(R.published_records(_ticks(spark, tables_dir), work))
+    materialize(bad, f"{work}/quarantine")
+    return MON.publish_results(spark, MON.tick_results(good), work, TableStore(spark, f"{work}/store"))
+
+
+def redundant_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor over two redundant topics, each trade counted once, beside the main topic's own result."""
+    work = run_dir(spark, "redundant_feeds")
+    results = materialize(RF.redundant_results(_broker_records(spark, tables_dir), work), f"{work}/compared")
+    merged = results.where("value is not null").drop("main_value")
+    MON.publish_results(spark, merged, work, TableStore(spark, f"{work}/store"))
+    return results
+
+
+def message_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that messages of each type carry, with its JSON types, to notice new or changed ones."""
+    repeats, before = "spark.sql.variant.allowDuplicateKeys", spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    spark.conf.set(repeats, "true")
+    try:
+        return materialize(FC.field_census(_records(spark, tables_dir)), f"{run_dir(spark, 'field_census')}/fields")
+    finally:
+        spark.conf.set(repeats, before)
+
+
 # Subscriptions ------------------------------------------------------------
 
 def subscription_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +348,11 @@ def consumer_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SUB.consumer_results(_records(spark, tables_dir), feed.read_table(spark, tables_dir, "channel_subs"))
 
 
+def subscription_history_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor once per consumer, over what it was subscribed to at each moment."""
+    return SUB.history_results(_broker_records(spark, tables_dir))
+
+
 # Captured frames ----------------------------------------------------------
 
 def frame_parse_split(spark: SparkSession, tables_dir: str) -> DataFrame:

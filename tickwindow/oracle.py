@@ -181,6 +181,73 @@ def consumer_monitor_sql(consumer: str | None = None) -> str:
     return f"SELECT window_start, window_end, key, value FROM ({both})"
 
 
+def broker_source(topic: str) -> str:
+    return (f'SELECT DISTINCT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" '
+            f"FROM broker_records WHERE topic = '{topic}'")
+
+
+def redundant_monitor_sql() -> str:
+    """The monitor over two topics with each trade's earliest copy only, beside the main topic's result."""
+    return f"""
+    WITH m AS (SELECT 0 AS backup, * FROM ({decoded_sql(broker_source(TOPIC))}) WHERE status = 'valid'
+               UNION ALL SELECT 1, * FROM ({decoded_sql(broker_source(TOPIC + "-b"))}) WHERE status = 'valid'),
+    c AS (SELECT *, "TYPE" = '0' AND "M" IS NOT NULL AND FSYM IS NOT NULL AND TSYM IS NOT NULL AND "ID" IS NOT NULL AS named,
+                 row_number() OVER (PARTITION BY "TYPE", "M", FSYM, TSYM, "ID"
+                                    ORDER BY "timestamp", backup, "partition", "offset") AS copy FROM m),
+    u AS (SELECT epoch_us("timestamp") AS us, qualifying AS q, volume AS vol, price FROM c
+          WHERE copy = 1 OR NOT coalesce(named, false)),
+    a AS ({_avg(_window_rows("SELECT * FROM u", 300, 5), 300, 5, "BTC-USD-SELL", True)}
+          UNION ALL {_max(_window_rows("SELECT * FROM u", 10, 5), 10, 5, "BTC-USD-SELL-P", True)}),
+    b AS ({monitor_sql(broker_source(TOPIC))})
+    SELECT window_start, window_end, key, a.value, b.value AS main_value
+    FROM a FULL JOIN b USING (window_start, window_end, key)"""
+
+
+def history_monitor_sql() -> str:
+    """Both metrics per consumer over the messages whose channel its latest request by then had added."""
+    received = f"""
+    WITH q AS (SELECT decode("key") AS consumer, "timestamp", "partition", "offset", try_cast(decode("value") AS JSON) AS j
+               FROM ({broker_source("feed-requests")}) WHERE "key" IS NOT NULL),
+    e AS (SELECT consumer, "timestamp", "partition", "offset", json_extract_string(j, '$.action') AS action,
+                 unnest(json_extract(j, '$.subs[*]')) AS sub FROM q),
+    r AS (SELECT *, json_extract_string(sub, '$') AS channel FROM e
+          WHERE json_type(sub) = 'VARCHAR' AND action IN ('SubAdd', 'SubRemove')),
+    m AS (SELECT *, concat_ws('~', "TYPE", "M", FSYM, TSYM) AS channel
+          FROM ({decoded_sql(broker_source(TOPIC))}) WHERE status = 'valid')
+    SELECT r.consumer, epoch_us(m."timestamp") AS us, any_value(qualifying) AS q, any_value(volume) AS vol, any_value(price) AS price
+    FROM m JOIN r ON m.channel = r.channel AND r.channel <> '' AND r."timestamp" <= m."timestamp"
+    GROUP BY r.consumer, m."partition", m."offset", m."timestamp"
+    HAVING arg_max(action, (r."timestamp", r."partition", r."offset")) = 'SubAdd'"""
+    return (_avg(_window_rows(received, 300, 5, "consumer"), 300, 5, "BTC-USD-SELL", True, "consumer") + " UNION ALL "
+            + _max(_window_rows(received, 10, 5, "consumer"), 10, 5, "BTC-USD-SELL-P", True, "consumer"))
+
+
+def field_census_sql() -> str:
+    """Fields and JSON types per message type; of a name repeated in one object, the last value counts."""
+    return f"""
+    WITH d AS (SELECT "partition", "offset", "timestamp", o,
+                      CASE WHEN json_type(o, '$.TYPE') NOT IN ('ARRAY', 'OBJECT') THEN "TYPE" END AS message_type
+               FROM ({decoded_sql()}) WHERE status <> 'malformed'),
+    f AS (SELECT d."partition", d."offset", d."timestamp", message_type, e.key AS field, arg_max(e.type, e.id) AS type
+          FROM d, json_each(d.o) AS e GROUP BY ALL)
+    SELECT message_type, field,
+           CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'list'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'DOUBLE' THEN 'decimal' ELSE 'integer' END AS json_type,
+           count(*) AS messages, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+    FROM f GROUP BY ALL"""
+
+
+def archive_replay_sql() -> str:
+    """Both metrics of the typed archive without the rows whose records lack a field that the monitor needs."""
+    complete = ("""SELECT * FROM (SELECT *, FSYM || '-' || TSYM IN ('BTC-USD', 'USD-BTC') AS on_pair FROM trade_ticks) WHERE "TYPE" IS NOT NULL """
+                """AND ("TYPE" <> '0' OR (FSYM IS NOT NULL AND TSYM IS NOT NULL AND ("F" IS NOT NULL OR NOT on_pair)))""")
+    number = "CASE WHEN isinf({0}) THEN NULL ELSE {0} END AS {0}"
+    finite = f"SELECT * REPLACE ({number.format('P')}, {number.format('TOTAL')}) FROM ({complete})"
+    messages = TICK_MESSAGES.replace("FROM trade_ticks", f"FROM ({finite})")
+    return (_avg(_window_rows(messages, 300, 5), 300, 5, "BTC-USD-SELL", True) + " UNION ALL "
+            + _max(_window_rows(messages, 10, 5), 10, 5, "BTC-USD-SELL-P", True))
+
+
 def upsert_sql(store: str, updates: str) -> str:
     return (f"SELECT key, value FROM ({store}) WHERE key NOT IN (SELECT key FROM ({updates})) "
             f"UNION ALL SELECT key, value FROM ({updates})")
@@ -303,6 +370,10 @@ def reference_sql() -> dict[str, str]:
                                            volume_key="ETH-USD-BUY", price_key="ETH-USD-BUY-P"),
         "subscribed_trade_monitor": consumer_monitor_sql("monitor-main"),
         "consumer_monitors": consumer_monitor_sql(),
+        "subscription_history_monitors": history_monitor_sql(),
+        "redundant_feed_monitor": redundant_monitor_sql(),
+        "archive_replay_monitor": archive_replay_sql(),
+        "message_field_census": field_census_sql(),
         "settings_sweep": sweep,
         "settings_sweep_stream": sweep,
         "settings_store_update": upsert_sql(

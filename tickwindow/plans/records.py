@@ -19,6 +19,7 @@ from tickwindow.operators import windows as W
 from tickwindow.schema import MESSAGE_FIELDS
 from tickwindow.settings import MonitorSettings
 from tickwindow.sources import feed
+from tickwindow.work import materialize
 
 KEY = ["topic", "partition", "offset"]
 
@@ -115,11 +116,11 @@ def window_assignment(records: DataFrame, settings: MonitorSettings = MonitorSet
     return kinds[0].unionByName(kinds[1])
 
 
-def publish_rows(ticks: DataFrame, topic: str = "crypto-trade") -> DataFrame:
+def publish_rows(ticks: DataFrame, topic: str = "crypto-trade", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed messages as unkeyed JSON topic records, to replay an archive.
 
     Null fields are left out of the JSON object, and so are NaN and infinite
-    numbers, which JSON cannot write; ``arrival_ts`` is not part of the message.
+    numbers, which JSON cannot write; ``arrival_ts`` is not part of the message. Columns in ``keep`` go along.
     """
     fields = []
     for name in MESSAGE_FIELDS:
@@ -129,7 +130,15 @@ def publish_rows(ticks: DataFrame, topic: str = "crypto-trade") -> DataFrame:
         fields.append(c.alias(name))
     value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), "UTF-8")
     return ticks.select(F.lit(None).cast("binary").alias("key"), value.alias("value"),
-                        F.lit(topic).alias("topic"))
+                        F.lit(topic).alias("topic"), *keep)
+
+
+def published_records(ticks: DataFrame, work_dir: str, topic: str = "crypto-trade") -> DataFrame:
+    """Typed messages published as topic records in ``work_dir``, each at its arrival time and with an offset of its own."""
+    rows = publish_rows(ticks, topic, keep=("arrival_ts",)).withColumn("id", F.monotonically_increasing_id())
+    return materialize(rows.select("key", "value", "topic", F.shiftright("id", 33).cast("int").alias("partition"),
+                                   F.col("id").bitwiseAND((1 << 33) - 1).alias("offset"),
+                                   F.col("arrival_ts").alias("timestamp"), F.lit(0).alias("timestampType")), f"{work_dir}/topic")
 
 
 def repeated_trade_payloads(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
