@@ -248,6 +248,18 @@ def archive_replay_sql() -> str:
             + _max(_window_rows(messages, 10, 5), 10, 5, "BTC-USD-SELL-P", True))
 
 
+def market_bars_sql() -> str:
+    """Minute and hour bars per market, each straight from its trades."""
+    order = '("timestamp", "partition", "offset")'
+    return f"""
+    SELECT "M", FSYM, TSYM, CAST(s AS INTEGER) AS bar_seconds, to_timestamp(epoch_us("timestamp") // (s * 1000000) * s) AS bar_start,
+           arg_min("P", {order}) AS open, max("P") AS high, min("P") AS low, arg_max("P", {order}) AS close,
+           sum(coalesce("Q", 0.0)) AS volume, count(*) AS trades
+    FROM ({decoded_sql()}) CROSS JOIN (VALUES (60::BIGINT), (3600::BIGINT)) AS v(s)
+    WHERE status = 'valid' AND "TYPE" = '0' AND "M" IS NOT NULL AND FSYM IS NOT NULL AND TSYM IS NOT NULL AND "P" IS NOT NULL
+    GROUP BY ALL"""
+
+
 def upsert_sql(store: str, updates: str) -> str:
     return (f"SELECT key, value FROM ({store}) WHERE key NOT IN (SELECT key FROM ({updates})) "
             f"UNION ALL SELECT key, value FROM ({updates})")
@@ -374,6 +386,7 @@ def reference_sql() -> dict[str, str]:
         "redundant_feed_monitor": redundant_monitor_sql(),
         "archive_replay_monitor": archive_replay_sql(),
         "message_field_census": field_census_sql(),
+        "market_bars": market_bars_sql(),
         "settings_sweep": sweep,
         "settings_sweep_stream": sweep,
         "settings_store_update": upsert_sql(
