@@ -22,6 +22,7 @@ from tickwindow.plans import field_census as FC
 from tickwindow.plans import monitor as MON
 from tickwindow.plans import records as R
 from tickwindow.plans import redundant_feeds as RF
+from tickwindow.plans import revisions as REV
 from tickwindow.plans import subscriptions as SUB
 from tickwindow.plans import sweep as SW
 from tickwindow.settings import MonitorSettings
@@ -314,6 +315,11 @@ def redundant_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results
 
 
+def window_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor's windows as published every hour, with the corrections that late records made."""
+    return REV.published_revisions(spark, _records(spark, tables_dir), run_dir(spark, "revisions"))
+
+
 def message_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field that messages of each type carry, with its JSON types, to notice new or changed ones."""
     repeats, before = "spark.sql.variant.allowDuplicateKeys", spark.conf.get("spark.sql.variant.allowDuplicateKeys")
