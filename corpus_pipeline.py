@@ -29,7 +29,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     place = F.xxhash64("doc_id")
     word, bit = F.shiftrightunsigned(place, 64 - WORD_BITS), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
     marks = ids.where("doc_id is not null").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    rows = (docs.select("doc_id", F.struct(*docs.columns).alias("row"), word.alias("at"), bit.alias("bit"))
+    rows = (docs.select("doc_id", F.struct("*").alias("row"), word.alias("at"), bit.alias("bit"))
             .join(F.broadcast(marks), F.col("at") == F.col("word"), "left")
             .withColumn("marked", F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))))
     checked = rows.where("marked").join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
@@ -56,7 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     single = without(docs, groups.where("not kept").select("doc_id").union(repeated.select("doc_id")))
     if repeated.isEmpty():
         return single
-    row = F.struct(*docs.columns)
+    row = F.struct("*")
     first = docs.join(repeated.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("row"))
     return single.union(first.select("row.*"))
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline as pipeline
 from tickwindow.llm import mixing
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, copy int, copies long, row string, word string"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, copy int, copies long, row string, word string, `a.b` int"
 
 
 def story(seed, words=80):
@@ -20,11 +20,11 @@ def story(seed, words=80):
 
 
 def rows_of(spark, rows):
-    return spark.createDataFrame([(i, text, "en", source, 0, 7, 8, "r", "w") for i, text, source in rows], DOCS).repartition(3)
+    return spark.createDataFrame([(i, text, "en", source, 0, 7, 8, "r", "w", 9) for i, text, source in rows], DOCS).repartition(3)
 
 
 def ids(docs):
-    assert docs.columns == [field.split()[0] for field in DOCS.split(", ")]
+    assert docs.columns == [field.split()[0].strip("`") for field in DOCS.split(", ")]
     return Counter(row["doc_id"] for row in docs.collect())
 
 

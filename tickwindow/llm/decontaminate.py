@@ -4,7 +4,7 @@ Texts are reduced to templates: numbers, units after numbers, and names become p
 window of template words is hashed and joined with the windows of the benchmark. As names are known by their
 capitals, texts are also searched in a second form that keeps names as words and ignores case. For items whose
 windows are covered well enough, the words behind the placeholders are compared: one value of the question must
-always stand for one value in the document.
+always stand for one value in the document. Items too short for that are searched word for word.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from tickwindow.work import materialize, run_dir
 WINDOW = 5
 #: Fewest words of a window that are no placeholders; windows of placeholders alone say nothing.
 MIN_LITERALS = 3
+#: Items without such a window are found by their first words, up to ``WINDOW`` of them. Shorter items stand in any text.
+FEWEST_WORDS = 3
 #: Placeholders: private characters, which no word of a text can hold.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 #: Stands for the marks inside a number and the spaces inside a name of several words, which are one word each.
@@ -37,16 +39,22 @@ NAMES = rf"\p{{Lu}}(?=\p{{Ll}})(?<=[\p{{L}}\p{{N}},;] \p{{Lu}}){PART}*"
 NUMBERS = rf"\p{{N}}(?<!{PART}\p{{N}}){PART}*"
 MEASURES = rf"({NUMBER}[^\p{{L}}\p{{N}}]{{0,3}})(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}\p{{N}}])"
 MARKS = r"[.,](?=\p{N})(?<=\p{N}[.,])"
-#: The space between a name and a capitalised word after it.
-NAME_SPACES = r" (?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;] \p{Lu}\p{Ll}[\p{L}\p{M}\p{N}]{0,40} )"
+#: A name with the space before another capitalised word.
+NAME_BEFORE_NAME = r"(\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}[\p{L}\p{M}\p{N}]*+) (?=\p{Lu}\p{Ll})"
+#: What stands between words that are compared as they are written; signs such as ``*`` and ``/`` are words.
+BREAKS = r"[\s.,;:!?\"'()\[\]]+"
 #: Whether names are placeholders, for each form in which texts are searched.
 FORMS = (True, False)
 
 
-def joined(text: Column, names: bool) -> Column:
-    """The text with each number, and each name if ``names`` are placeholders, as one word."""
-    text = F.regexp_replace(text, MARKS, JOINT)
-    return F.regexp_replace(text, NAME_SPACES, JOINT) if names else text
+def whole_numbers(text: Column) -> Column:
+    """The text with each number as one word; the functions below take such texts."""
+    return F.regexp_replace(text, MARKS, JOINT)
+
+
+def whole_names(text: Column, names: bool) -> Column:
+    """The text with each name as one word, if ``names`` are placeholders."""
+    return F.regexp_replace(text, NAME_BEFORE_NAME, f"$1{JOINT}") if names else text
 
 
 def split_words(text: Column) -> Column:
@@ -55,12 +63,12 @@ def split_words(text: Column) -> Column:
 
 def words_of(text: Column, names: bool) -> Column:
     """The words of a text: runs of letters and digits, whole numbers and, with ``names``, whole names."""
-    return split_words(joined(text, names))
+    return split_words(whole_names(text, names))
 
 
 def template_of(text: Column, names: bool) -> Column:
     """As many words as ``words_of``, in lower case, with numbers, the units after them and ``names`` as placeholders."""
-    text = joined(text, names)
+    text = whole_names(text, names)
     named = F.regexp_replace(F.regexp_replace(text, NAMES, NAME) if names else text, NUMBERS, NUMBER)
     return split_words(F.regexp_replace(F.lower(named), MEASURES, f"$1{UNIT}"))
 
@@ -68,7 +76,7 @@ def template_of(text: Column, names: bool) -> Column:
 def in_forms(texts: DataFrame, key: str) -> DataFrame:
     """``key, names, reduced``: the template of each text in every form."""
     forms = [F.struct(F.lit(names).alias("names"), template_of(F.col("text"), names).alias("reduced")) for names in FORMS]
-    return texts.select(key, F.inline(F.array(*forms)))
+    return texts.select(key, whole_numbers(F.col("text")).alias("text")).select(key, F.inline(F.array(*forms)))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
@@ -111,22 +119,45 @@ def coverage(covered: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.collect_list(covered))))
 
 
+def written_words(text: Column) -> Column:
+    """The words of a text in lower case, otherwise as they are written."""
+    return F.array_remove(F.split(F.lower(text), BREAKS), "")
+
+
+def short_items_found(texts: DataFrame, items: DataFrame, folder: str) -> DataFrame:
+    """``doc_id, item_id`` where all words of an item follow each other in a text (``doc_id, text``)."""
+    wanted = (items.select("item_id", written_words(F.col("text")).alias("words")).where(F.size("words") >= FEWEST_WORDS)
+              .select("item_id", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("phrase"),
+                      F.xxhash64(F.slice("words", 1, WINDOW)).alias("opening")).distinct())
+
+    def runs(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, size)))
+
+    openings = (texts.select("doc_id", written_words(F.col("text")).alias("words"))
+                .select("doc_id", F.explode(F.array_distinct(F.concat(*map(runs, range(FEWEST_WORDS, WINDOW + 1))))).alias("opening")))
+    likely = materialize(openings.join(wanted, "opening").select("doc_id", "item_id", "phrase").distinct(), f"{folder}/short")
+    phrases = F.concat(F.lit(" "), F.array_join(written_words(F.col("text")), " "), F.lit(" "))
+    return texts.join(likely, "doc_id").where(F.contains(phrases, "phrase")).select("doc_id", "item_id").distinct()
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id, item_id, n_windows, n_covered, n_changed``.
 
     An item counts as contained when at least ``percent`` of its template windows occur in the document,
     each aligned copy standing for the same question: a value of the item always maps to one value of the
     document. The counts are those of the form that is covered best. ``n_changed`` is the largest number of placeholders with another value, 0 for verbatim copies.
-    Whole texts are searched. Items with fewer than five words, or without enough literal words, match
-    nothing; neither do null and empty texts, nor rows with null ids. Repeated documents give one row.
+    Whole texts are searched. Items with fewer than five words, or without enough literal words, count as one
+    window and must occur word for word; with fewer than three words they match nothing. Neither do null and
+    empty texts, nor rows with null ids. Repeated documents give one row.
     """
     folder = run_dir(docs.sparkSession, "decontaminate")
-    items = benchmark.where("item_id is not null").select("item_id", "text")
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     reduced = in_forms(items, "item_id")
     wanted = materialize(benchmark_windows(reduced), f"{folder}/benchmark")
+    question = whole_numbers(F.col("text"))
     slots = reduce(DataFrame.union, [
-        items.select("item_id", F.lit(names).alias("names"),
-                     slots_of(words_of(F.col("text"), names), template_of(F.col("text"), names)).alias("slots"))
+        items.select("item_id", F.lit(names).alias("names"), slots_of(words_of(question, names), template_of(question, names)).alias("slots"))
         for names in FORMS]).dropDuplicates(["item_id", "names"])
 
     texts = docs.where("doc_id is not null").select("doc_id", "text")
@@ -142,12 +173,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
     inside = F.filter("slots", lambda s: F.exists("covered", lambda at: (s["at"] >= at) & (s["at"] < at + WINDOW)))
     pairs = F.transform(inside, lambda s: F.struct(
         s["value"].alias("item"), F.lower(F.get("words", (s["at"] + F.col("shift")).cast("int"))).alias("doc")))
-    words = F.when(F.col("names"), words_of(F.col("text"), True)).otherwise(words_of(F.col("text"), False))
+    words = F.when(F.col("names"), words_of(question, True)).otherwise(words_of(question, False))
     compared = (texts.join(likely, "doc_id").withColumn("words", words).withColumn("pairs", pairs)
                 .where(F.size(F.array_distinct("pairs")) == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
                 .withColumn("changed", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))))
     counts = (compared.groupBy(*match)
               .agg(coverage(F.col("covered")).alias("n_covered"), F.max("changed").alias("n_changed")).where(enough))
     best = F.min(F.struct((-F.col("n_covered") / F.col("n_windows")).alias("open"), "n_changed", "n_windows", "n_covered"))
-    return (counts.groupBy("doc_id", "item_id").agg(best.alias("best"))
-            .select("doc_id", "item_id", "best.n_windows", "best.n_covered", "best.n_changed"))
+    found = (counts.groupBy("doc_id", "item_id").agg(best.alias("best"))
+             .select("doc_id", "item_id", "best.n_windows", "best.n_covered", "best.n_changed"))
+    short = materialize(items.join(wanted, "item_id", "left_anti"), f"{folder}/short-items")
+    if short.isEmpty():
+        return found
+    return found.union(short_items_found(texts, short, folder).select("*", F.lit(1), F.lit(1), F.lit(0)))

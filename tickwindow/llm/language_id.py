@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,6 @@ from tickwindow.llm.words import mix
 from tickwindow.work import materialize, run_dir
 
 DISCOUNT = 0.75
-#: Bits of the hashes in a model's arrays: at most 4 million entries each, whatever the training data.
-HASH_BITS = 22
 PIECE = 1 << 20
 DENSE = 1 << 22
 CHAR = 21
@@ -107,7 +106,7 @@ def count_trigrams(texts: DataFrame) -> DataFrame:
 
 
 def hashed(keys: np.ndarray) -> np.ndarray:
-    return (mix(np.asarray(keys).astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    return mix(np.asarray(keys).astype(np.uint64) + np.uint64(1)).view(np.int64)
 
 
 def kneser_ney(grams: np.ndarray, n: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -134,10 +133,10 @@ def kneser_ney(grams: np.ndarray, n: np.ndarray) -> dict[str, tuple[np.ndarray,
               "back_one": (context_one, back_one), "one": (ones, one)}
     model = {}
     for name, (keys, values) in tables.items():
-        order = np.argsort(hashed(keys), kind="stable")
-        keys, first = np.unique(hashed(keys)[order], return_index=True)
-        model[name] = keys, np.log(values[order][first]).astype(np.float32)
-    model["other"] = np.arange(3, dtype=np.int32), np.array([np.log(rest), mean, deviation], np.float32)
+        keys = hashed(keys)
+        order = np.argsort(keys)
+        model[name] = keys[order], np.log(values[order]).astype(np.float32)
+    model["other"] = np.arange(3), np.array([np.log(rest), mean, deviation], np.float32)
     return model
 
 
@@ -154,11 +153,12 @@ def log_probability(model: dict, grams: np.ndarray) -> np.ndarray:
     return looked_up(model["three"], grams, looked_up(model["back_two"], grams >> CHAR, 0.0) + two)
 
 
-def train(texts: DataFrame) -> dict[str, dict]:
-    """A model for each ``lang`` of ``texts`` (``text, lang``) that has letters; rows with a null language are left out.
+def train(texts: DataFrame) -> str:
+    """Write a model for each ``lang`` of ``texts`` (``text, lang``) that has letters, and return the table's path.
 
-    All texts are counted. What one task gathers are the distinct trigrams of a language, whose number
-    depends on its alphabet, and what reaches the driver are arrays bounded by ``HASH_BITS``.
+    All texts are counted; rows with a null language are left out. One task gathers the distinct trigrams of a
+    language and nothing else. Their number depends on its alphabet and stops growing long before the texts do. An
+    empty table gives a table without models.
     """
     folder = run_dir(texts.sparkSession, "language-id")
     counts = materialize(count_trigrams(texts.where("lang is not null")), f"{folder}/trigrams")
@@ -169,33 +169,42 @@ def train(texts: DataFrame) -> dict[str, dict]:
         return pd.concat([pd.DataFrame({"lang": group["lang"].iloc[0], "part": name, "key": keys, "value": values})
                           for name, (keys, values) in model.items()])
 
-    rows = counts.groupBy("lang").applyInPandas(build, "lang string, part string, key int, value float").toPandas()
+    path = f"{folder}/models"
+    materialize(counts.groupBy("lang").applyInPandas(build, "lang string, part string, key long, value float"), path)
+    return path
+
+
+@lru_cache(maxsize=1)
+def load(path: str) -> dict[str, dict]:
+    """The models that ``train`` wrote, read once by each Python worker."""
+    system, inner = fs.FileSystem.from_uri(path)
+    rows = dataset.dataset(inner, filesystem=system, format="parquet").to_table().to_pandas(categories=["lang", "part"])
     models: dict[str, dict] = {}
-    for (lang, name), part in rows.groupby(["lang", "part"]):
+    for (lang, name), part in rows.groupby(["lang", "part"], observed=True):
         part = part.sort_values("key")
         models.setdefault(lang, {})[name] = part["key"].to_numpy(), part["value"].to_numpy()
     return models
 
 
-def identify(docs: DataFrame, models: dict[str, dict]) -> DataFrame:
-    """``doc_id, lang, score, cross_entropy, rejected`` for every row, from its whole text.
+def identify(docs: DataFrame, models: str) -> DataFrame:
+    """``doc_id, lang, score, cross_entropy, rejected`` for every row, from its whole text and the table at ``models``.
 
     ``score`` is the probability of the language among the learned ones, on the evidence of at most
     ``EVIDENCE`` letters, so that it stays below 1 for close languages. A text that is null or has no
     letter gets language ``und``, score 0 and is rejected; so is every text when there are no models.
+    Repeated rows are each identified, other columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = sorted(shared.value)
-        expected = np.array([shared.value[name]["other"][1][1:] for name in names]).reshape(-1, 2)
+        known_models = load(models)
+        names = sorted(known_models)
+        expected = np.array([known_models[name]["other"][1][1:] for name in names]).reshape(-1, 2)
         for batch in batches:
             size = len(batch)
             total, n = np.zeros((len(names) or 1, size)), np.zeros(size)
             for grams, inverse, rows in trigrams(batch.column(1)):
                 n += np.bincount(rows, minlength=size)
                 for i, name in enumerate(names):
-                    total[i] += np.bincount(rows, log_probability(shared.value[name], grams)[inverse], size)
+                    total[i] += np.bincount(rows, log_probability(known_models[name], grams)[inverse], size)
             entropy = -total / np.maximum(n, 1)
             best, columns = entropy.argmin(axis=0), np.arange(size)
             lowest = entropy[best, columns]

@@ -34,7 +34,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
 
     Lines end at line feeds and are compared without white space at their ends. Blank lines always stay. A
     null source is no site. Texts that differ only in white space count as one. A null text stays null with 0 lines; a text whose lines all go becomes empty.
-    Repeated rows and repeated ids are each handled by their own text. An empty table gives an empty result.
+    Repeated rows and repeated ids are each handled by their own text. An empty table gives an empty result. Other
+    columns stay as they are, but for ones named ``n_lines`` or ``n_removed``, which the counts replace.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
     key = F.xxhash64("text")  # equal texts lose equal lines, so they share one row of positions
@@ -46,13 +47,13 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
         .select("text_key", "content", "site", "at", F.xxhash64("raw").alias("line")), f"{folder}/lines")
     boilerplate = spread_lines(lines.select("line", "site", "content"), min_sites, folder)
     removed = materialize(lines.join(boilerplate, "line", "left_semi").groupBy("text_key")
-                          .agg(F.collect_set("at").alias("_gone")), f"{folder}/removed")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
-    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+                          .agg(F.collect_set("at").alias("gone")), f"{folder}/removed")
     # One row per changed text: this side grows with the documents, so it is never broadcast.
-    joined = (docs.withColumn("_key", key).join(removed.hint("merge"), F.col("_key") == F.col("text_key"), "left")
-              .withColumn("_lines", F.split("text", "\n")))
-    return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`")
-          for c in docs.columns],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+    rows = (docs.select(F.struct("*").alias("row"), key.alias("text_key")).join(removed.hint("merge"), "text_key", "left")
+            .withColumn("lines", F.split("row.text", "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(text)
+    return rows.select(
+        *[text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))

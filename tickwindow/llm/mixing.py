@@ -110,7 +110,7 @@ def repetitions(docs: DataFrame, weights_of: Callable[[DataFrame], DataFrame], s
                .groupBy("name", "whole", "due").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("due")).alias("off"), "part")).alias("best")))
     limits = closest.select("name", "whole", F.when(F.col("best.off") < F.col("due"), F.col("best.part")).otherwise(-1).alias("last"))
     limits = materialize(limits, f"{folder}/limits").select(F.struct("name", "whole", "last").alias("limit"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("of"), luck_part(seed).alias("part"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), luck_part(seed).alias("part"))
     copies = F.col("limit.whole") + F.when(F.col("part") <= F.col("limit.last"), 1).otherwise(0)
     return (rows.join(limits, F.col("of").eqNullSafe(F.col("limit.name")))
             .select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*"))

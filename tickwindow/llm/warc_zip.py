@@ -8,6 +8,7 @@ ZIP central directory, ZIP64 forms included, and fetches only the ranges it need
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import struct
 import zipfile
@@ -23,6 +24,8 @@ from tickwindow.work import materialize, run_dir
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl.gz"
 READ_BYTES = 4 << 20
+#: Bytes of archives that one task reads.
+TASK_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id string, target string, record_type string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
@@ -47,13 +50,15 @@ def parsed_record(data: bytes) -> tuple:
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = next(int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
     name = lambda field: fields[field][len("<urn:page:"):-1] if field in fields else None
-    revisit = fields["WARC-Type"] == "revisit"
+    revisit, digest = fields["WARC-Type"] == "revisit", fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if not revisit and (len(payload), hashlib.sha1(payload).hexdigest()) != (length, digest):
+        raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
     return (name("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], name("WARC-Refers-To"),
-            fields["WARC-Payload-Digest"].removeprefix("sha1:"), length, None if revisit else payload)
+            digest, length, None if revisit else payload)
 
 
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
-    """Write one package per partition; returns the table of finished ones, ``path, records``.
+    """Write one package per partition; returns the table of finished ones, ``path, records, bytes``.
 
     ``records`` has ``record_id, target, payload`` (null: empty), ``payload_bytes, payload_digest`` and
     ``refers_to``, which is null for responses. Partitions without rows write nothing.
@@ -74,10 +79,10 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                     index.append(json.dumps({"url": first["target"], "offset": at, "length": len(data)}))
                     at, number, first = at + len(data), number + 1, next(rows, None)
             package.writestr(INDEX, gzip.compress("\n".join(index).encode(), 3, mtime=0))
-        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([number], pa.int64())], ["path", "records"])
+        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([number], pa.int64()), pa.array([at], pa.int64())], ["path", "records", "bytes"])
 
     columns = ["record_id", "target", "payload", "payload_bytes", "payload_digest", "refers_to"]
-    return records.select(*columns).mapInArrow(write, "path string, records long")
+    return records.select(*columns).mapInArrow(write, "path string, records long, bytes long")
 
 
 def central_directory(reader) -> dict[str, tuple[int, int]]:
@@ -134,7 +139,11 @@ def record_ranges(archives: DataFrame) -> DataFrame:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the packages in ``path``, with the columns of ``RECORD``; revisits have a null payload."""
+    """Every record of the packages in ``archives`` (``path, bytes``), with the columns of ``RECORD``; revisits have a null payload.
+
+    Tasks get about equal numbers of bytes, as many tasks as there are cores if the archives are large enough. A
+    response whose payload has another length or digest than its header says raises ValueError.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in RECORD.split(", ")]
         kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
@@ -146,8 +155,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     at += length
                 yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names)
 
-    ranges = record_ranges(archives)
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(read, RECORD)
+    size = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(-(-size // TASK_BYTES), min(-(-size // READ_BYTES), archives.sparkSession.sparkContext.defaultParallelism), 1)
+    return record_ranges(archives).repartition(tasks, "path", "start").mapInArrow(read, RECORD)
 
 
 def page_records(pages: DataFrame, min_bytes: int, folder: str) -> DataFrame:
@@ -169,7 +179,11 @@ def page_records(pages: DataFrame, min_bytes: int, folder: str) -> DataFrame:
 
 
 def archived_pages(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """Write all pages to packages in the shared folder and return the records read back from them."""
+    """Write all pages to packages in the shared folder and return the records read back from them.
+
+    One record per row, repeated rows and rows with a null id included; a null page is empty. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
     folder = run_dir(pages.sparkSession, "web-archive")
     written = write_archives(page_records(pages, min_bytes, folder), f"{folder}/packages")
     return read_archives(materialize(written, f"{folder}/written"))
