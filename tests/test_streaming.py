@@ -50,6 +50,16 @@ def test_stream_equals_batch(spark, scratch, restart):
     assert stored == {"BTC-USD-SELL": "-3", "BTC-USD-SELL-P": "0.0"}
 
 
+def test_a_trade_takes_one_row_of_state_however_many_windows_hold_it(spark, scratch):
+    rows = record_rows(TWELVE)
+    _write(spark, rows, f"{scratch}/data")
+    spark.createDataFrame([], "arrival_ts timestamp").write.parquet(f"{scratch}/ticks")
+    query = SM.start(_query(spark, f"{scratch}/data", f"{scratch}/ticks"), SM.ResultSink(f"{scratch}/out", print_results=False), f"{scratch}/cp")
+    query.awaitTermination()
+    kept = [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators if s.operatorName == "dedupe"]
+    assert 0 < max(kept) <= len(rows)
+
+
 def test_validity_stream_and_quarantine(spark, scratch):
     # made-up payloads, one of them not JSON
     rows = record_rows([(1, '{"TYPE":"999"}'), (2, "not json"), (3, "{}")])
