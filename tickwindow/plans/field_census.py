@@ -21,15 +21,20 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, kind), F.lit("decimal"))
 
 
-def field_types(text: Column) -> Column:
-    """``field, json_type`` of each top-level field of a JSON object; of a repeated name, the last value counts.
+def typed_fields(text: Column) -> Column:
+    """``field, json_type`` of each top-level field of a JSON object, repeated names included.
 
     Integers too long for a number type are cut short first, so that they still read as integers.
     """
     fields = F.map_entries(F.from_json(F.regexp_replace(text, LONG_INTEGER, "$1$2"), "map<string,variant>", M.JSON_OPTIONS))
-    typed = F.transform(fields, lambda f: F.struct(f["key"].alias("field"), json_type(f["value"]).alias("json_type")))
-    names = F.transform(typed, lambda f: f["field"])
-    return F.array_sort(F.filter(typed, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["field"])))
+    return F.transform(fields, lambda f: F.struct(f["key"].alias("field"), json_type(f["value"]).alias("json_type")))
+
+
+def last_of_each_name(column: str) -> Column:
+    """The sorted ``field, json_type`` rows of an array column; of a repeated name, the last value counts."""
+    typed, names = F.col(column), F.col(column)["field"]
+    last = F.filter(typed, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["field"]))
+    return F.array_sort(F.when(F.size(F.array_distinct(names)) == F.size(names), typed).otherwise(last))
 
 
 def field_census(records: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
@@ -39,10 +44,14 @@ def field_census(records: DataFrame, settings: MonitorSettings = MonitorSettings
     spelling count, also ones that no schema names. Objects inside fields may repeat names only in sessions that
     set ``spark.sql.variant.allowDuplicateKeys``.
     """
-    scoped = feed.topic_records(records, settings.kafka_topic)
-    decoded = feed.decode_records(scoped, settings, keep=(*feed.RECORD_KEY, "timestamp", "value")).where(F.col("status") != M.MALFORMED)
-    typed = decoded.select(*feed.RECORD_KEY, "timestamp", "TYPE", field_types(M.payload_text(F.col("value"))).alias("fields")).distinct()
+    scoped = feed.topic_records(records, settings.kafka_topic).select(*feed.RECORD_KEY, "timestamp", "value").distinct()
+    decoded = feed.decode_records(scoped, settings, keep=("timestamp", "value")).where(F.col("status") != M.MALFORMED)
+    # The generator keeps the fields a column of their own: inside the functions below they would be parsed again for each field.
+    typed = decoded.select("timestamp", "TYPE", F.inline(F.array(F.struct(typed_fields(M.payload_text(F.col("value"))).alias("typed")))))
+    seen = (F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    # Most messages have the same fields as many others, so they are counted before their fields become rows.
+    alike = (typed.select("TYPE", last_of_each_name("typed").alias("fields"), F.col("timestamp").alias("first_ts"), F.col("timestamp").alias("last_ts"))
+             .groupBy("TYPE", "fields").agg(F.count("*").alias("n"), *seen))
     nested = F.exists("fields", lambda f: (f["field"] == "TYPE") & f["json_type"].isin("list", "object"))
-    return (typed.select(F.when(~nested, F.col("TYPE")).alias("message_type"), "timestamp", F.inline("fields"))
-            .groupBy("message_type", "field", "json_type")
-            .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
+    return (alike.select(F.when(~nested, F.col("TYPE")).alias("message_type"), "n", "first_ts", "last_ts", F.inline("fields"))
+            .groupBy("message_type", "field", "json_type").agg(F.sum("n").alias("messages"), *seen))
