@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tickwindow.llm import (decontaminate, exact_dedup, language_id, line_dedup, mixing, near_dedup, quality, token_records,
                             toxicity, warc_zip)
 from tickwindow.llm.words import EXACT, hash_words, text_bytes
+from tickwindow.work import run_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, node string"  # with an extra, clashing column
 ODD = [None, "", " \n\t ", "x", "word " * 30_000, "same  text here", "same text\nhere", "no" * 40_000]
@@ -81,6 +82,20 @@ def test_similar_pairs_are_found_among_texts_that_share_a_passage(spark):
     assert {(r["doc_id"], r["component_id"]) for r in rows} == {(i + 1, i) for i in range(0, 200, 2)}
 
 
+def test_all_texts_that_share_a_rare_shingle_with_many_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 12_000)  # several blocks
+    rng = random.Random(2)
+    sets = [{f"w{j}" for j in range(100)} - {f"w{j}" for j in rng.sample(range(100), 12)} for _ in range(80)]
+    want = {(i, j) for j in range(80) for i in range(j) if i % 7 != j % 7 and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    assert 100 < len(want) < 2000
+    members = spark.createDataFrame([(1, i, i % 7, 88, True) for i in range(80)], "shingle long, node long, root long, size long, first boolean")
+    texts = spark.createDataFrame([(i, " ".join(sorted(words))) for i, words in enumerate(sets)], "node long, text string")
+    pairs, crowded = near_dedup.pairs_between(members, "shingle", 80, f"{run_dir(spark, 'crowd')}/members")
+    assert pairs.isEmpty()
+    links = near_dedup.links_in_crowds(crowded, texts, "shingle", 1, 80).collect()
+    assert {(r["a"], r["b"]) for r in links} == want and len(links) == len(want)
+
+
 def test_archives_round_trip_by_ranges(spark):
     long = "<p>" + "é" * 900
     pages = spark.createDataFrame([(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None)],

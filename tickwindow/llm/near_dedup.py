@@ -7,7 +7,7 @@ number of candidate pairs grows with the number of documents, not with the squar
 candidate is confirmed on the full shingle sets. The first pass tries one link per document, the second one a
 few centres per bucket. The last pass looks for links that are left between the groups of a bucket: it compares
 all members of small buckets, and joins the texts of large ones on their rarest shingles, of which two similar
-texts always share one. A shingle that many of them hold links each to a few centres again.
+texts always share one. Texts that share such a shingle with many others are dealt to blocks, and all of them are compared.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ CENTRES = 2
 CENTRE_TURNS = 2
 #: Most members of a bucket that are all compared with each other.
 FEW = 8
+#: About how many shingles a block of texts holds that is compared with another at once; each text counts as ``TEXT_COST`` more.
+BLOCK_SHINGLES, TEXT_COST = 1 << 20, 500
 #: One text in so many is counted to tell common shingles from rare ones, and about how many common ones are told
 #: apart. Any order of the shingles finds all links; a better one compares fewer texts.
 COUNTED, COMMON = 4, 1 << 20
@@ -170,20 +172,16 @@ def similar_sizes(left: str, right: str | Column, percent: int) -> Column:
     return 100 * F.least(left, right) >= percent * F.greatest(left, right)
 
 
-def pairs_between(members: DataFrame, key: str, percent: int, path: str, exact: bool = False) -> DataFrame:
-    """``a, b`` for members (``node, root, size, first``) of different groups that share a ``key``.
+def pairs_between(members: DataFrame, key: str, percent: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """``a, b`` for members (``node, root, size, first``) of different groups that share a ``key`` with few others.
 
     Up to ``FEW`` members of a key are all paired, the smaller one of a pair being a ``first`` row; groups are paired
-    before their members, so that members of one large group are never paired with each other. More members are
-    paired with six centres only: four random ones and one each of the groups with the lowest and highest root.
-    With ``exact`` all members are paired, however many they are.
+    before their members, so that members of one large group are never paired with each other. The members of
+    other keys come as a second table, for ``links_in_crowds``.
     """
-    luck = [F.xxhash64("node", key, F.lit(i)) for i in range(4)]
-    centres = ([F.min(F.struct(rank.alias("rank"), "node", "root", "size")) for rank in luck]
-               + [end(F.struct(F.col("root").alias("rank"), "node", "root", "size")) for end in (F.min, F.max)])
     keys = (members.groupBy(key).agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
-                                     F.array(*centres).alias("centres"))
-            .where("low < high").select(key, (F.lit(exact) | (F.col("n") <= FEW)).alias("all"), "centres"))
+                                     F.sum(F.col("size") + TEXT_COST).alias("cost"))
+            .where("low < high").select(key, (F.col("n") <= FEW).alias("all"), "cost"))
     mixed = materialize(members.join(keys, key), path)
     few = mixed.where("all")
     groups = few.select(key, "root").distinct()
@@ -193,9 +191,63 @@ def pairs_between(members: DataFrame, key: str, percent: int, path: str, exact:
     others = few.select(key, F.col("root").alias("root_b"), F.col("node").alias("b"), F.col("size").alias("size_b"))
     pairs = (firsts.join(between, [key, "root_a"]).join(others, [key, "root_b"])
              .where((F.col("size_a") <= F.col("size_b")) & similar_sizes("size_a", "size_b", percent)))
-    fits = F.filter("centres", lambda c: (c.root != F.col("root")) & similar_sizes("size", c.size, percent))
-    stars = mixed.where("not all").select(F.col("node").alias("a"), F.explode(F.transform(fits, lambda c: c.node)).alias("b"))
-    return pairs.select("a", "b").union(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs, mixed.where("not all").select(key, "node", "root", "cost")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of ``sets`` have in common."""
+    values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, rows = values[order], rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    holders = np.diff(np.append(starts, len(values)))
+    counts = np.zeros((len(sets), len(sets)), np.float32)  # exact up to 2 ** 24
+    often = np.repeat(holders > FEW, holders)
+    rare, rare_rows = values[~often], rows[~often]
+    for step in range(1, FEW):  # two holders of a value held by few are less than FEW places apart
+        same = np.flatnonzero(rare[step:] == rare[:-step])
+        np.add.at(counts, (rare_rows[same], rare_rows[same + step]), 1)
+    columns = np.repeat(np.arange((holders > FEW).sum()), holders[holders > FEW])
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, 1024):
+        i, j = np.searchsorted(columns, [at, at + 1024])
+        held = np.zeros((len(sets), 1024), np.float32)
+        held[rows[often][i:j], columns[i:j] - at] = 1
+        counts += np.triu(held @ held.T, 1)
+    return counts
+
+
+def links_in_crowds(members: DataFrame, texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
+    """``a, b`` for all similar texts of different groups that share a ``key`` (``members``: ``key, node, root, cost``).
+
+    The members of a key are dealt to blocks, and a task compares two blocks on their full shingle sets. So no task takes
+    more than two blocks, however many members a key has, and only links become rows.
+    """
+    blocks = F.ceil(F.col("cost") / BLOCK_SHINGLES).cast("int")
+    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+        F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    dealt = (members.withColumn("block", block).select(key, "node", "root", "block", F.inline(others))
+             .join(texts.select("node", "text"), "node").select(key, "i", "j", "node", "root", "block", "text"))
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        sets = shingle_sets(group["text"].combine_chunks(), width)
+        nodes, roots, block = (group[name].to_numpy() for name in ("node", "root", "block"))
+        sizes, counts = np.array([len(s) for s in sets]), common_counts(sets)
+        alone = group["i"][0].as_py() == group["j"][0].as_py()
+        found = [np.zeros((0, 2), np.int64)]
+        for at, row in enumerate(counts):
+            both = row[at + 1:].astype(np.int64)
+            fits = (100 * both >= percent * (sizes[at] + sizes[at + 1:] - both)) & (roots[at + 1:] != roots[at])
+            if not alone:  # pairs within a block are compared once, where it meets itself
+                fits &= block[at + 1:] != block[at]
+            other = nodes[at + 1:][fits]
+            found.append(np.stack([np.minimum(other, nodes[at]), np.maximum(other, nodes[at])], axis=1))
+        links = np.concatenate(found)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return dealt.groupBy(key, "i", "j").applyInArrow(run, "a long, b long").distinct()
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -230,27 +282,29 @@ def with_links(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     return materialize(kept.union(moved), f"{folder}/roots")
 
 
-def remaining_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int, folder: str, exact: bool) -> DataFrame:
-    """``a, b`` for pairs that may still link different groups of a bucket (``members``: ``key, node, root, size``).
+def remaining_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """``a, b`` for all pairs that may still link different groups of a bucket (``members``: ``key, node, root, size``).
 
-    With ``exact`` these are all such pairs; without, texts whose rare shingles many others share meet a few of them per shingle.
+    The second table holds links that are already found, between texts whose rare shingles many others share.
     """
     sizes = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("key", (F.col("n") <= FEW).alias("few")))
     still = materialize(members.join(sizes, "key"), f"{folder}/open")
-    pairs = pairs_between(still.where("few").select("key", "node", "root", "size", F.lit(True).alias("first")),
-                          "key", percent, f"{folder}/few")
+    pairs, _ = pairs_between(still.where("few").select("key", "node", "root", "size", F.lit(True).alias("first")),
+                             "key", percent, f"{folder}/few")
     crowd = materialize(still.where("not few").select("node", "root", "size").distinct(), f"{folder}/crowd")
     total = crowd.agg(F.sum("size")).first()[0]
     if total is None:
-        return pairs
+        return pairs, None
     crowd = materialize(texts.select(F.col("doc_id").alias("node"), "text").join(crowd, "node"), f"{folder}/crowd-texts")
     common = common_shingles(crowd, width, max(2, total // (COUNTED * COMMON)))
     rarest = rarest_shingles(crowd, width, percent, common)
-    return pairs.union(pairs_between(rarest, "shingle", percent, f"{folder}/rarest", exact)).distinct()
+    rare_pairs, crowded = pairs_between(rarest, "shingle", percent, f"{folder}/rarest")
+    links = materialize(links_in_crowds(crowded, crowd, "shingle", width, percent), f"{folder}/crowd-links")
+    return pairs.union(rare_pairs).distinct(), links
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, exact: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     Documents are linked when ``percent`` of the union of their distinct ``width``-word shingles is
@@ -259,8 +313,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, exact: b
     linked with nothing. Rows with a null id are never linked and are kept. Rows that repeat an id count
     as one document. An empty table gives an empty result; other columns are ignored.
 
-    ``exact`` compares all texts that share a bucket and a rare shingle, which takes time with the square of the
-    largest group of texts that are nearly similar enough. Sketches are made for a ``percent`` of 80 or more.
+    All texts that share a bucket and a rare shingle are compared, which takes time with the square of the largest
+    set of texts that are nearly similar enough. Sketches are made for a ``percent`` of 80 or more.
     """
     if percent < 80:
         raise ValueError("sketches find similarities of 80 % or more only")
@@ -281,7 +335,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, exact: b
     texts = materialize(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), f"{folder}/texts")
 
-    tried = None
+    tried = crowd_links = None
     roots = docs.sparkSession.sql("SELECT 0L AS id, 0L AS root WHERE false")
     for turn in range(CENTRE_TURNS + 1):
         members = (buckets.join(roots.select(F.col("id").alias("node"), "root"), "node", "left")
@@ -300,7 +354,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, exact: b
             else:  # one link per document joins most groups before anything else is compared
                 pairs = pairs.groupBy(F.col("node").alias("b")).agg(F.min("centre.node").alias("a")).select("a", "b")
         else:
-            pairs = remaining_pairs(members, texts, width, percent, folder, exact)
+            pairs, crowd_links = remaining_pairs(members, texts, width, percent, folder)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, f"{folder}/candidates-{turn}")
@@ -311,7 +365,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, exact: b
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         with_texts = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                       .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
-        found = materialize(confirmed(with_texts, width, percent), f"{folder}/links-{turn}")
+        found = confirmed(with_texts, width, percent)
+        found = materialize(found if crowd_links is None else found.union(crowd_links), f"{folder}/links-{turn}")
         if not found.isEmpty():
             roots = with_links(roots, found, f"{folder}/components-{turn}")
 
