@@ -1,9 +1,12 @@
 """The streaming monitor equals the batch monitor, also across a restart from its checkpoint."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from fixtures import TWELVE, record_rows
+from tickwindow.operators import windows as W
 from tickwindow.plans import monitor as MON
 from tickwindow.schema import RECORD_SCHEMA
 from tickwindow.sources import kafka
@@ -60,6 +63,27 @@ def test_a_trade_takes_one_row_of_state_however_many_windows_hold_it(spark, scra
     assert 0 < max(kept) <= len(rows)
 
 
+def test_the_compiled_steps_stay_small_enough_to_run_at_full_speed(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes instead of compiling them."""
+    inputs = SM.record_inputs(spark.createDataFrame(record_rows(TWELVE), RECORD_SCHEMA))
+    rows = SM.once_per_record(inputs, [(300, 5, None), (10, 5, None)], [F.col("qualifies")] * 2, "1 seconds", SM.KEY_COLUMNS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("size, slide", [(300, 5), (12, 5), (5, 10)])
+def test_last_window_end_is_that_of_the_last_window(spark, size, slide):
+    times = spark.range(-40, 40).select(F.timestamp_micros(F.col("id") * 500_000).alias("t"))
+    last = F.array_max(W.windows_of_time(F.col("t"), size, slide)) * slide + size
+    assert times.where(~last.eqNullSafe(W.last_window_end(F.col("t"), size, slide))).isEmpty()
+
+
 def test_validity_stream_and_quarantine(spark, scratch):
     # made-up payloads, one of them not JSON
     rows = record_rows([(1, '{"TYPE":"999"}'), (2, "not json"), (3, "{}")])
