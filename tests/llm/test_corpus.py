@@ -96,6 +96,16 @@ def test_all_texts_that_share_a_rare_shingle_with_many_are_compared(spark, monke
     assert {(r["a"], r["b"]) for r in links} == want and len(links) == len(want)
 
 
+def test_only_texts_like_one_of_another_group_are_sent_on(spark):
+    texts = [" ".join(["shared", *(f"own{i}-{j}" for j in range(60))]) for i in range(40)]
+    texts[7], texts[9] = f"{texts[3]} more", f"{texts[5]} more"
+    sketches = near_dedup.sketches(documents(spark, texts), 1).selectExpr("doc_id AS node", "n_shingles AS size", "bits")
+    roots = [5 if i == 9 else i for i in range(40)]  # 5 and 9 are linked already
+    members = spark.createDataFrame([(1, i, roots[i], 40 * 561) for i in range(40)], "shingle long, node long, root long, cost long")
+    alike = near_dedup.alike_in_crowds(members, sketches, "shingle", f"{run_dir(spark, 'crowd')}/alike").collect()
+    assert {(r["node"], r["root"]) for r in alike} == {(3, 3), (7, 7)}
+
+
 def test_archives_round_trip_by_ranges(spark):
     long = "<p>" + "é" * 900
     pages = spark.createDataFrame([(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None)],

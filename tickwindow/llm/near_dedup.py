@@ -7,7 +7,8 @@ number of candidate pairs grows with the number of documents, not with the squar
 candidate is confirmed on the full shingle sets. The first pass tries one link per document, the second one a
 few centres per bucket. The last pass looks for links that are left between the groups of a bucket: it compares
 all members of small buckets, and joins the texts of large ones on their rarest shingles, of which two similar
-texts always share one. Texts that share such a shingle with many others are dealt to blocks, and all of them are compared.
+texts always share one. Texts that share such a shingle with many others are dealt to blocks, and all of them are compared,
+first by their signatures and then, where these are alike, on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -217,18 +218,49 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def like_another(signatures: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Which texts may reach the similarity with one of another group, by their signatures."""
+    words = signatures.view(np.uint64).reshape(len(roots), BIN_BITS, BINS // 64)
+    found = np.zeros(len(roots), bool)
+    for at in range(0, len(roots), 64):
+        part = slice(at, at + 64)
+        differ = reduce(np.bitwise_or, (words[part, None, i] ^ words[None, :, i] for i in range(BIN_BITS)))
+        found[part] = ((np.bitwise_count(differ).sum(axis=2) <= MAX_DIFFERENT) & (roots[part, None] != roots)).any(axis=1)
+    return found
+
+
+def in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """Deal the members of each key to blocks: ``block`` is a row's own, and it stands in each pair ``i, j`` of blocks to compare."""
+    blocks = F.ceil(F.col("cost") / BLOCK_SHINGLES).cast("int")
+    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+        F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    return (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .select(key, "node", "root", "block", F.inline(others)))
+
+
+def alike_in_crowds(members: DataFrame, signatures: DataFrame, key: str, path: str) -> DataFrame:
+    """The ``members`` (``key, node, root, cost``) that are like one of another group by their signatures (``node, size, bits``).
+
+    Signatures are short, so only the texts of these few have to be sent to where they are compared.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        found = like_another(group["bits"].combine_chunks().flatten().to_numpy(), group["root"].to_numpy())
+        return group.select([key, "node", "root", "size"]).filter(pa.array(found))
+
+    signed = in_blocks(members, key).join(signatures.select("node", "size", "bits"), "node")
+    alike = signed.groupBy(key, "i", "j").applyInArrow(run, f"{key} long, node long, root long, size long")
+    alike = materialize(alike.distinct(), path)
+    return alike.join(alike.groupBy(key).agg(F.sum(F.col("size") + TEXT_COST).alias("cost")), key).drop("size")
+
+
 def links_in_crowds(members: DataFrame, texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
     """``a, b`` for all similar texts of different groups that share a ``key`` (``members``: ``key, node, root, cost``).
 
     The members of a key are dealt to blocks, and a task compares two blocks on their full shingle sets. So no task takes
     more than two blocks, however many members a key has, and only links become rows.
     """
-    blocks = F.ceil(F.col("cost") / BLOCK_SHINGLES).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
-        F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    dealt = (members.withColumn("block", block).select(key, "node", "root", "block", F.inline(others))
-             .join(texts.select("node", "text"), "node").select(key, "i", "j", "node", "root", "block", "text"))
+    dealt = in_blocks(members, key).join(texts.select("node", "text"), "node")
 
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -282,7 +314,8 @@ def with_links(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     return materialize(kept.union(moved), f"{folder}/roots")
 
 
-def remaining_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+def remaining_pairs(members: DataFrame, texts: DataFrame, signatures: DataFrame, width: int, percent: int,
+                    folder: str) -> tuple[DataFrame, DataFrame | None]:
     """``a, b`` for all pairs that may still link different groups of a bucket (``members``: ``key, node, root, size``).
 
     The second table holds links that are already found, between texts whose rare shingles many others share.
@@ -300,6 +333,7 @@ def remaining_pairs(members: DataFrame, texts: DataFrame, width: int, percent: i
     common = common_shingles(crowd, width, max(2, total // (COUNTED * COMMON)))
     rarest = rarest_shingles(crowd, width, percent, common)
     rare_pairs, crowded = pairs_between(rarest, "shingle", percent, f"{folder}/rarest")
+    crowded = alike_in_crowds(crowded, signatures, "shingle", f"{folder}/crowd-alike")
     links = materialize(links_in_crowds(crowded, crowd, "shingle", width, percent), f"{folder}/crowd-links")
     return pairs.union(rare_pairs).distinct(), links
 
@@ -354,7 +388,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             else:  # one link per document joins most groups before anything else is compared
                 pairs = pairs.groupBy(F.col("node").alias("b")).agg(F.min("centre.node").alias("a")).select("a", "b")
         else:
-            pairs, crowd_links = remaining_pairs(members, texts, width, percent, folder)
+            pairs, crowd_links = remaining_pairs(members, texts, signatures, width, percent, folder)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, f"{folder}/candidates-{turn}")
