@@ -63,6 +63,15 @@ def test_a_trade_takes_one_row_of_state_however_many_windows_hold_it(spark, scra
     assert 0 < max(kept) <= len(rows)
 
 
+def test_rows_that_only_open_windows_are_equal_before_they_are_shuffled(spark):
+    # made-up messages: three that are no trades, two of them in one slot of five seconds
+    rows = record_rows([(s, '{"TYPE":"999","P":%d,"TOTAL":%d}' % (s, s)) for s in (1, 4, 6)])
+    inputs = SM.record_inputs(spark.createDataFrame(rows, RECORD_SCHEMA))
+    once = SM.once_per_record(inputs, [(300, 5, None), (10, 5, None)], [F.col("qualifies")] * 2, "1 seconds", SM.KEY_COLUMNS)
+    found = sorted((r["arrival_ts"].second, r["price"], r["volume"]) for r in once.collect())
+    assert found == [(20, None, None), (25, None, None)]  # the starts of the slots
+
+
 def test_the_compiled_steps_stay_small_enough_to_run_at_full_speed(spark, capsys):
     """The JVM interprets methods of more than 8,000 bytes instead of compiling them."""
     inputs = SM.record_inputs(spark.createDataFrame(record_rows(TWELVE), RECORD_SCHEMA))
