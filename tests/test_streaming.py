@@ -72,6 +72,13 @@ def test_rows_that_only_open_windows_are_equal_before_they_are_shuffled(spark):
     assert found == [(20, None, None), (25, None, None)]  # the starts of the slots
 
 
+def test_few_results_in_many_partitions_are_written_as_few_files(spark, scratch):
+    rows = spark.range(40).select(F.timestamp_seconds("id").alias("window_end"), F.lit("a").alias("key"), F.col("id").cast("string").alias("value"))
+    SM.ResultSink(f"{scratch}/out", print_results=False)(rows.repartition(40), 0)
+    written = SM.read_results(spark, f"{scratch}/out")
+    assert written.count() == 40 and len(written.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_the_compiled_steps_stay_small_enough_to_run_at_full_speed(spark, capsys):
     """The JVM interprets methods of more than 8,000 bytes instead of compiling them."""
     inputs = SM.record_inputs(spark.createDataFrame(record_rows(TWELVE), RECORD_SCHEMA))
