@@ -106,6 +106,17 @@ def test_only_texts_like_one_of_another_group_are_sent_on(spark):
     assert {(r["node"], r["root"]) for r in alike} == {(3, 3), (7, 7)}
 
 
+def test_texts_that_share_many_rare_shingles_are_sent_once(spark):
+    def joined(crowds, size):
+        rows = [(key, node, node, size, len(nodes) * (size + near_dedup.TEXT_COST)) for key, nodes in crowds.items() for node in nodes]
+        crowds = spark.createDataFrame(rows, "shingle long, node long, root long, size long, cost long")
+        return sorted((r["shingle"], r["node"], r["cost"]) for r in near_dedup.joined_crowds(crowds, "shingle", run_dir(spark, "joined")).collect())
+
+    assert joined({1: [1, 2, 3], 2: [1, 2, 3], 3: [2, 3, 4], 9: [7, 8]}, 500) == [(1, i, 4000) for i in (1, 2, 3, 4)] + [(9, 7, 2000), (9, 8, 2000)]
+    chain = {key: [key, key + 1] for key in range(1, 9)}  # long texts, of which each crowd fills two blocks
+    assert joined(chain, 1 << 20) == [(key, node, 2 * ((1 << 20) + 500)) for key, nodes in chain.items() for node in nodes]
+
+
 def test_archives_round_trip_by_ranges(spark):
     long = "<p>" + "é" * 900
     pages = spark.createDataFrame([(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None)],

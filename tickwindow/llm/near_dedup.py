@@ -8,7 +8,8 @@ candidate is confirmed on the full shingle sets. The first pass tries one link p
 few centres per bucket. The last pass looks for links that are left between the groups of a bucket: it compares
 all members of small buckets, and joins the texts of large ones on their rarest shingles, of which two similar
 texts always share one. Texts that share such a shingle with many others are dealt to blocks, and all of them are compared,
-first by their signatures and then, where these are alike, on their full shingle sets.
+first by their signatures and then, where these are alike, on their full shingle sets. Texts that share many such
+shingles are compared once for all of them.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ CENTRE_TURNS = 2
 FEW = 8
 #: About how many shingles a block of texts holds that is compared with another at once; each text counts as ``TEXT_COST`` more.
 BLOCK_SHINGLES, TEXT_COST = 1 << 20, 500
+#: To send and hash a text counts as much as to compare it with so many others; an estimate, which only decides how texts are dealt.
+SENDING_COST = 200
 #: One text in so many is counted to tell common shingles from rare ones, and about how many common ones are told
 #: apart. Any order of the shingles finds all links; a better one compares fewer texts.
 COUNTED, COMMON = 4, 1 << 20
@@ -251,7 +254,29 @@ def alike_in_crowds(members: DataFrame, signatures: DataFrame, key: str, path: s
     signed = in_blocks(members, key).join(signatures.select("node", "size", "bits"), "node")
     alike = signed.groupBy(key, "i", "j").applyInArrow(run, f"{key} long, node long, root long, size long")
     alike = materialize(alike.distinct(), path)
-    return alike.join(alike.groupBy(key).agg(F.sum(F.col("size") + TEXT_COST).alias("cost")), key).drop("size")
+    return alike.join(alike.groupBy(key).agg(F.sum(F.col("size") + TEXT_COST).alias("cost")), key)
+
+
+def joined_crowds(crowds: DataFrame, key: str, folder: str) -> DataFrame:
+    """The same ``crowds`` (``key, node, root, size, cost``), those that share texts joined where that is less work.
+
+    Texts that are nearly similar share many rare shingles, and would be sent and compared again for each of them. A joined
+    crowd holds all pairs of its parts. It is named by one of their keys.
+    """
+    def work_of_text(others: str, cost: str) -> Column:
+        return F.col(others) + SENDING_COST * F.ceil(F.col(cost) / BLOCK_SHINGLES)
+
+    crowds = crowds.join(crowds.groupBy(key).agg(F.min("node").alias("low"), F.count("*").alias("n")), key)
+    links = crowds.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
+    tops = components(links, folder).select(F.col("id").alias("node"), F.col("root").alias("top"))
+    crowds = materialize(crowds.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")), f"{folder}/crowds")
+    texts = crowds.select("top", "node", "root", "size").distinct()
+    apart = crowds.groupBy("top").agg(F.sum(work_of_text("n", "cost")).alias("apart"), F.min(key).alias("name"))
+    whole = texts.groupBy("top").agg(F.count("*").alias("n"), F.sum(F.col("size") + TEXT_COST).alias("whole"))
+    less = F.col("n") * work_of_text("n", "whole") < F.col("apart")
+    plans = materialize(apart.join(whole, "top").select("top", "name", "whole", less.alias("join")), f"{folder}/plans")
+    joined = texts.join(plans.where("join"), "top").select(F.col("name").alias(key), "node", "root", F.col("whole").alias("cost"))
+    return joined.union(crowds.join(plans.where("not join"), "top").select(key, "node", "root", "cost"))
 
 
 def links_in_crowds(members: DataFrame, texts: DataFrame, key: str, width: int, percent: int) -> DataFrame:
@@ -334,6 +359,7 @@ def remaining_pairs(members: DataFrame, texts: DataFrame, signatures: DataFrame,
     rarest = rarest_shingles(crowd, width, percent, common)
     rare_pairs, crowded = pairs_between(rarest, "shingle", percent, f"{folder}/rarest")
     crowded = alike_in_crowds(crowded, signatures, "shingle", f"{folder}/crowd-alike")
+    crowded = joined_crowds(crowded, "shingle", f"{folder}/crowd-joined")
     links = materialize(links_in_crowds(crowded, crowd, "shingle", width, percent), f"{folder}/crowd-links")
     return pairs.union(rare_pairs).distinct(), links
 
