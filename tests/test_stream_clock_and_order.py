@@ -92,7 +92,10 @@ def test_an_idle_feed_closes_its_windows_also_after_a_restart(spark, scratch):
         time.sleep(0.2)
     query.stop()
     query, end = start(), time.time() + 60
-    while time.time() < end and not (query.lastProgress and sum(s.numRowsTotal for s in query.lastProgress.stateOperators) == 0):
+    def closed(progress):  # a restarted query reports no state before its first batch
+        return bool(progress and progress.stateOperators) and sum(s.numRowsTotal for s in progress.stateOperators) == 0
+
+    while time.time() < end and not closed(query.lastProgress):
         time.sleep(0.5)
     query.stop()
     assert sorted((r["key"], r["value"]) for r in SM.read_results(spark, f"{scratch}/out").collect()) == [

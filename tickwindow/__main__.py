@@ -49,11 +49,12 @@ def start_monitor(spark: SparkSession, argv: list[str], store=None):
         records = kafka.record_stream(spark, own.records)
     else:
         records = kafka.kafka_stream(spark, settings)
+    # Ticks also make a restarted query run its timers, which Spark leaves alone until there is new input.
+    ticks = None if own.once else kafka.clock_ticks(spark, settings.slide)
+    inputs = SM.record_inputs(records, settings, ticks=ticks)
     if own.processing_time:
-        metrics = clock_stream(SM.record_inputs(records, settings), settings)
+        metrics = clock_stream(inputs, settings)
     else:
-        ticks = None if own.once else kafka.clock_ticks(spark, settings.slide)
-        inputs = SM.record_inputs(records, settings, ticks=ticks)
         metrics = SM.monitor_stream(inputs, settings, lateness_seconds=lateness, dedup_keys=SM.KEY_COLUMNS)
     store = store if store is not None else RedisStore(settings.redis_host, settings.redis_port)
     trigger = {"availableNow": True} if own.once else {"processingTime": f"{settings.slide} seconds"}
